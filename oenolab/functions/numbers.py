@@ -30,7 +30,7 @@ def nan_to_null(value: Column) -> Column:
 
 def is_present(value: Column) -> Column:
     """True when a value is neither NULL nor NaN."""
-    return F.coalesce(~F.isnan(value), F.lit(False))
+    return value.isNotNull() & ~F.isnan(value)
 
 
 def all_present(columns: Iterable[str]) -> Column:

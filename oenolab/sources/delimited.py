@@ -21,7 +21,7 @@ _TEXT = "_text"
 
 def strip_carriage_return(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_header(text: Column) -> Column:
