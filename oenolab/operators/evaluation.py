@@ -95,31 +95,41 @@ def _clip01(x: Column) -> Column:
     return F.least(F.lit(1.0), F.greatest(F.lit(0.0), x))
 
 
-def area_under_roc(scored: DataFrame, keys: Sequence[str], score: str = "score", positive: str = "is_positive") -> DataFrame:
-    """Exact trapezoid AUROC per group: keys, ``n``, ``n_positive``, ``area_under_roc``."""
-    pts = curve_points(scored, keys, score, positive)
+def curve_areas(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every area of a group's curve points in one aggregate.
+
+    ``points`` is the output of :func:`curve_points`.  Columns: keys, ``n``,
+    ``n_positive``, ``area_under_roc`` (NULL without positives or
+    negatives), ``area_under_pr`` and ``average_precision`` (NULL without
+    positives).
+    """
     both = (F.col("total_pos") > 0) & (F.col("total_neg") > 0)
-    return pts.groupBy(*keys).agg(
+    has_pos = F.col("total_pos") > 0
+    return points.groupBy(*keys).agg(
         (F.first("total_pos") + F.first("total_neg")).alias("n"),
         F.first("total_pos").alias("n_positive"),
         _clip01(F.sum(F.when(both, _roc_term()))).alias("area_under_roc"),
+        _clip01(F.sum(F.when(has_pos, _pr_term()))).alias("area_under_pr"),
+        _clip01(F.sum(F.when(has_pos, _ap_term()))).alias("average_precision"),
     )
 
 
+def area_under_roc(scored: DataFrame, keys: Sequence[str], score: str = "score", positive: str = "is_positive") -> DataFrame:
+    """Exact trapezoid AUROC per group: keys, ``n``, ``n_positive``, ``area_under_roc``."""
+    areas = curve_areas(curve_points(scored, keys, score, positive), keys)
+    return areas.select(*keys, "n", "n_positive", "area_under_roc")
+
+
 def area_under_pr(scored: DataFrame, keys: Sequence[str], score: str = "score", positive: str = "is_positive") -> DataFrame:
     """Trapezoid area under the PR curve, starting at recall 0 with the first precision."""
-    pts = curve_points(scored, keys, score, positive)
-    return pts.groupBy(*keys).agg(
-        (F.first("total_pos") + F.first("total_neg")).alias("n"),
-        F.first("total_pos").alias("n_positive"),
-        _clip01(F.sum(F.when(F.col("total_pos") > 0, _pr_term()))).alias("area_under_pr"),
-    )
+    areas = curve_areas(curve_points(scored, keys, score, positive), keys)
+    return areas.select(*keys, "n", "n_positive", "area_under_pr")
 
 
 def average_precision(scored: DataFrame, keys: Sequence[str], score: str = "score", positive: str = "is_positive", name: str = "average_precision") -> DataFrame:
     """Step-wise average precision: sum of recall steps times precision."""
-    pts = curve_points(scored, keys, score, positive)
-    return pts.groupBy(*keys).agg(_clip01(F.sum(F.when(F.col("total_pos") > 0, _ap_term()))).alias(name))
+    areas = curve_areas(curve_points(scored, keys, score, positive), keys)
+    return areas.select(*keys, F.col("average_precision").alias(name))
 
 
 def hard_label_auroc(scored: DataFrame, keys: Sequence[str], predicted_positive: Column, positive: str = "is_positive") -> DataFrame:

@@ -322,39 +322,39 @@ def class_densities(df: DataFrame, features: Sequence[str] = PAIR_FEATURES, labe
 def feature_correlations(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Pearson's r of every unordered feature pair over rows where both are present.
 
-    One scan with stable (co)variance aggregates; r is NULL for fewer than
-    two rows or a constant feature.
+    Each row expands into one ``(pair, x, y)`` row per pair, and a grouped
+    aggregate with stable (co)variance buffers runs per pair.  The partial
+    aggregate holds one buffer per pair and task, so only those buffers are
+    shuffled, and the plan stays inside whole-stage code generation (one
+    wide aggregate of every pair's statistics exceeds its field limit).
+    r is NULL for fewer than two rows or a constant feature.
     """
     clean = df.select(*[nan_to_null(F.col(f).cast("double")).alias(f) for f in features])
-    aggs, pairs = [], []
-    for i, a in enumerate(features):
-        for b in features[i + 1:]:
-            x, y = F.col(a), F.col(b)
-            both = x.isNotNull() & y.isNotNull()
-            tag = f"{a}__{b}"
-            aggs += [
-                F.count_if(both).alias(f"n__{tag}"),
-                F.covar_samp(x, y).alias(f"cov__{tag}"),
-                F.stddev_samp(F.when(both, x)).alias(f"sx__{tag}"),
-                F.stddev_samp(F.when(both, y)).alias(f"sy__{tag}"),
-            ]
-            pairs.append((a, b, tag))
-    wide = clean.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(a).alias("feature_a"),
-            F.lit(b).alias("feature_b"),
-            F.col(f"n__{tag}").alias("n"),
-            F.try_divide(F.col(f"cov__{tag}"), F.col(f"sx__{tag}") * F.col(f"sy__{tag}")).alias("r"),
-        )
-        for a, b, tag in pairs
+    pairs = [
+        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for i, a in enumerate(features)
+        for b in features[i + 1:]
     ]
-    r = F.col("p.r")
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select(
-        "p.feature_a",
-        "p.feature_b",
-        "p.n",
-        F.when(F.col("p.n") >= 2, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("r"),
+    x, y = F.col("x"), F.col("y")
+    stats = (
+        clean.select(F.inline(F.array(*pairs)))
+        .where(x.isNotNull() & y.isNotNull())
+        .groupBy("feature_a", "feature_b")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.covar_samp(x, y).alias("_cov"),
+            F.stddev_samp(x).alias("_sx"),
+            F.stddev_samp(y).alias("_sy"),
+        )
+    )
+    r = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    names = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
+    all_pairs = df.sparkSession.createDataFrame(names, "feature_a string, feature_b string")
+    return all_pairs.join(stats, ["feature_a", "feature_b"], "left").select(
+        "feature_a",
+        "feature_b",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        F.when(F.col("n") >= 2, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("r"),
     )
 
 

@@ -182,15 +182,13 @@ def holdout_report_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per run: parameters and every hold-out metric."""
     holdout, runs = _inputs(spark, tables_dir)
     rows = ev.counted_rows(holdout, runs)
-    auroc = ev.area_under_roc(rows, KEYS)
-    aupr = ev.area_under_pr(rows, KEYS).select("run_id", "area_under_pr")
+    areas = ev.curve_areas(ev.curve_points(rows, KEYS), KEYS)
     hard = ev.hard_label_auroc(rows, KEYS, F.col("prediction") == 1)
-    ap = ev.average_precision(rows, KEYS, "score", name="ap_scores")
     acc = rows.groupBy("run_id").agg(
         (F.count_if(F.col("predicted_label") == F.col("quality")) / F.count(F.lit(1))).alias("accuracy")
     )
     params = runs.select("run_id", "recipe", "num_trees", "max_depth", F.get("labels", 1).alias("positive_label"))
-    metrics = auroc.join(aupr, KEYS).join(hard, KEYS).join(ap, KEYS).join(acc, KEYS)
+    metrics = areas.withColumnRenamed("average_precision", "ap_scores").join(hard, KEYS).join(acc, KEYS)
     return join_small(metrics, params, KEYS).select(
         "run_id", "recipe", "num_trees", "max_depth", "positive_label", "n",
         "area_under_roc", "area_under_pr", "hard_label_auroc", "ap_scores", "accuracy",

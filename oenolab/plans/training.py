@@ -26,7 +26,7 @@ from oenolab.operators import cleaning, evaluation as ev, forest, sampling
 from oenolab.operators.stump import eligible_rows
 from oenolab.schema import FEATURES, LABEL
 from oenolab.session import path_exists, shared_dir
-from oenolab.sources.delimited import parse_lines
+from oenolab.sources.delimited import parse_complete_records
 from oenolab.sources.tables import SEARCH_GRIDS, TASTING_LINES, WINE_SAMPLES, read_table, table_path
 
 TRAIN_FRACTION = 0.7
@@ -60,7 +60,7 @@ class SearchResult:
 
 def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the landed lines graded Excellent or Poor with all features present."""
-    return eligible_rows(parse_lines(read_table(spark, tables_dir, TASTING_LINES)))
+    return parse_complete_records(read_table(spark, tables_dir, TASTING_LINES))
 
 
 def _scored_for_metrics(scored: DataFrame, positive_label: str) -> DataFrame:
@@ -73,11 +73,16 @@ def _scored_for_metrics(scored: DataFrame, positive_label: str) -> DataFrame:
 
 
 def holdout_areas(scored: DataFrame, positive_label: str) -> tuple[float | None, float | None]:
-    """Exact AUROC and trapezoid AUPR of scored rows, positive class at index 1."""
-    rows = _scored_for_metrics(scored, positive_label)
-    roc = ev.area_under_roc(rows, [_RUN])
-    pr = ev.area_under_pr(rows, [_RUN]).select(_RUN, "area_under_pr")
-    got = roc.join(pr, _RUN).first()
+    """Exact AUROC and trapezoid AUPR of scored rows, positive class at index 1.
+
+    The scored rows are reduced once to their label and score and kept
+    while the curve is built, so the model scores each row once.
+    """
+    rows = _scored_for_metrics(scored, positive_label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        got = ev.curve_areas(ev.curve_points(rows, [_RUN]), [_RUN]).first()
+    finally:
+        rows.unpersist()
     return (got["area_under_roc"], got["area_under_pr"]) if got else (None, None)
 
 
@@ -98,7 +103,7 @@ def fit_forest_with_holdout(
         train = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
         pipeline, _ = forest.forest_pipeline(num_trees, max_depth, impurity, seed)
-        model = pipeline.fit(train)
+        model = pipeline.fit(forest.spread_for_training(train))
         forest.save_model(model, model_path)
         labels = forest.model_labels(model)
         positive = labels[1] if len(labels) > 1 else None
@@ -190,7 +195,7 @@ def tune_forest_cv_auroc_job(spark: SparkSession, tables_dir: str, grid_name: st
     data = eligible_rows(read_table(spark, tables_dir, WINE_SAMPLES))
     split = sampling.random_split(data, TRAIN_FRACTION, SPLIT_SEED)
     train = sampling.random_folds(split.where(F.col("split") == "train").drop("split"), 2, FOLD_SEED)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = forest.spread_for_training(train).persist(StorageLevel.MEMORY_AND_DISK)
     grid = _grid(spark, tables_dir, grid_name)
     evaluator = BinaryClassificationEvaluator(
         labelCol=forest.LABEL_INDEX, rawPredictionCol="probability", metricName="areaUnderROC", numBins=0
@@ -224,7 +229,7 @@ def tune_forest_stratified_job(spark: SparkSession, tables_dir: str, grid_name:
     data = stratified_search_data(spark, tables_dir)
     split = sampling.exact_split(data, 0.2, EXACT_SPLIT_SEED)
     train = sampling.stratified_folds(split.where(F.col("split") == "train").drop("split"), 3, EXACT_SPLIT_SEED)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = forest.spread_for_training(train).persist(StorageLevel.MEMORY_AND_DISK)
     grid = _grid(spark, tables_dir, grid_name)
     evaluator = MulticlassClassificationEvaluator(labelCol=forest.LABEL_INDEX, metricName="accuracy")
     try:

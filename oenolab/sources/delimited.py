@@ -52,6 +52,28 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     return staged.select(*keep, *parsed_columns(_fields(F.col(_TEXT))))
 
 
+def is_complete_record(text: Column) -> Column:
+    """True when a line (after CR removal) gives a record fit for training.
+
+    That is: its first eleven fields are plain decimals and its twelfth is
+    exactly Excellent or Poor; later fields are ignored.  This equals
+    parsing the line and then requiring every feature present and the grade
+    binary, but tests the text once instead of repeating the number parsing
+    inside a filter.
+    """
+    fields = _fields(text)
+    numbers_ok = F.forall(F.slice(fields, 1, len(FEATURES)), lambda f: is_plain_decimal(f))
+    grade_ok = F.coalesce(F.get(fields, len(FEATURES)).isin(EXCELLENT, POOR), F.lit(False))
+    return (F.size(fields) > F.lit(len(FEATURES))) & numbers_ok & grade_ok
+
+
+def parse_complete_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id", "source_file", "line_no")) -> DataFrame:
+    """The typed records of lines graded Excellent or Poor with all eleven features present."""
+    text = strip_carriage_return(F.col(line_col))
+    staged = lines.select(*keep, text.alias(_TEXT)).where(is_complete_record(F.col(_TEXT)))
+    return staged.select(*keep, *parsed_columns(_fields(F.col(_TEXT))))
+
+
 def malformed_reason(text: Column) -> Column:
     """The first problem of a line (after CR removal), NULL for a good record.
 
