@@ -28,6 +28,15 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def clip(value: Column, low: float, high: float) -> Column:
+    """``value`` limited to [low, high]; NULL stays NULL.
+
+    ``least`` and ``greatest`` skip NULL arguments, so they would turn a
+    missing value into a bound.
+    """
+    return F.when(value < F.lit(low), F.lit(low)).when(value > F.lit(high), F.lit(high)).otherwise(value)
+
+
 def is_present(value: Column) -> Column:
     """True when a value is neither NULL nor NaN."""
     return value.isNotNull() & ~F.isnan(value)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oenolab.functions.grades import display_answer, label_at
+from oenolab.functions.numbers import clip
 from oenolab.operators.joins import join_small
 from oenolab.operators.ranking import running_totals
 
@@ -92,7 +93,7 @@ def _ap_term() -> Column:
 
 
 def _clip01(x: Column) -> Column:
-    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), x))
+    return clip(x, 0.0, 1.0)
 
 
 def curve_areas(points: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oenolab.functions.grades import is_valid_grade
-from oenolab.functions.numbers import nan_to_null
+from oenolab.functions.numbers import clip, nan_to_null
 from oenolab.operators.joins import join_small
 from oenolab.operators.ranking import exact_quantiles
 from oenolab.schema import FEATURES, LABEL, PAIR_FEATURES
@@ -252,7 +252,7 @@ def pair_bin_counts(df: DataFrame, features: Sequence[str] = PAIR_FEATURES, labe
         elif hi == lo:
             b = F.when(x.isNotNull(), F.lit(0))
         else:
-            b = F.least(F.floor((x - F.lit(lo)) * F.lit(n_bins) / F.lit(hi - lo)), F.lit(n_bins - 1)).cast("int")
+            b = F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) * F.lit(n_bins) / F.lit(hi - lo)), F.lit(n_bins - 1))).cast("int")
         binned.append(b.alias(f))
     pairs = [
         F.struct(F.lit(a).alias("feature_x"), F.lit(b).alias("feature_y"), F.col(a).alias("bin_x"), F.col(b).alias("bin_y"))
@@ -354,7 +354,7 @@ def feature_correlations(df: DataFrame, features: Sequence[str] = FEATURES) -> D
         "feature_a",
         "feature_b",
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        F.when(F.col("n") >= 2, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("r"),
+        F.when(F.col("n") >= 2, clip(r, -1.0, 1.0)).alias("r"),
     )
 
 

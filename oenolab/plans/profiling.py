@@ -90,7 +90,7 @@ def _pair_sql(features: tuple[str, ...], n_bins: int = profile.PAIR_BINS) -> str
     clean = ", ".join(f"CASE WHEN isnan({f}) THEN NULL ELSE {f} END AS {f}" for f in features)
     ranges = ", ".join(f"min({f}) AS {f}_lo, max({f}) AS {f}_hi" for f in features)
     bins = ", ".join(
-        f"CAST(CASE WHEN {f}_hi = {f}_lo THEN 0 ELSE least(floor(({f} - {f}_lo) * {n_bins} / ({f}_hi - {f}_lo)), {n_bins - 1}) END AS INTEGER) AS {f}"
+        f"CAST(CASE WHEN {f} IS NULL THEN NULL WHEN {f}_hi = {f}_lo THEN 0 ELSE least(floor(({f} - {f}_lo) * {n_bins} / ({f}_hi - {f}_lo)), {n_bins - 1}) END AS INTEGER) AS {f}"
         for f in features
     )
     pairs = "\nUNION ALL\n".join(

@@ -98,6 +98,7 @@ def fit_forest_with_holdout(
 ) -> TrainingResult:
     """Split records about 70/30 by ``key``, fit, save and evaluate on the test part."""
     spark = records.sparkSession
+    shared_dir(spark)  # the forest checkpoints its node-id cache there
     split = sampling.random_split(records, TRAIN_FRACTION, split_seed, key=key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = split.where(F.col("split") == "train").drop("split")
@@ -175,6 +176,7 @@ def _cells(spark: SparkSession, grid: list[tuple[int, int, int]], metrics: list[
 
 
 def _search(train: DataFrame, grid, evaluator, label_order: str, n_folds: int, seed: int) -> tuple[list[float], PipelineModel]:
+    shared_dir(train.sparkSession)  # the forest checkpoints its node-id cache there
     pipeline, rf = forest.forest_pipeline(label_order=label_order, seed=seed)
     maps = [{rf.numTrees: t, rf.maxDepth: d} for _, t, d in grid]
     cv = CrossValidator(
