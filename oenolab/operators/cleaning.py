@@ -32,3 +32,15 @@ def select_columns(df: DataFrame, *columns: str) -> DataFrame:
 def drop_label(df: DataFrame, label: str = LABEL) -> DataFrame:
     """The feature-only table: every column but the grade."""
     return df.drop(label)
+
+
+def latest_per_key(df: DataFrame, key: str = "sample_id", order: tuple[str, ...] = ("analysed_at", "loaded_at")) -> DataFrame:
+    """One row per ``key``: the row that is greatest by ``order``, then by its other columns.
+
+    Re-tested samples keep their latest analysis and re-loaded copies
+    collapse into one row.  The choice is the maximum of a struct, an
+    aggregate that combines map-side and does not depend on row order.
+    """
+    others = [c for c in df.columns if c != key and c not in order]
+    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])).alias("_best")
+    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in order + tuple(others)]).select(*df.columns)

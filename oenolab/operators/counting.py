@@ -62,3 +62,27 @@ def class_counts_from_records(records: DataFrame, label: str = LABEL) -> DataFra
         F.count(F.lit(1)).alias("n_records"),
         *_class_counts(label),
     )
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def late_loads_by_key(
+    df: DataFrame,
+    key: str = "winery_id",
+    late_days: float = 10.0,
+    measured: str = "analysed_at",
+    loaded: str = "loaded_at",
+) -> DataFrame:
+    """Per key: rows, rows loaded more than ``late_days`` after measurement, their share, the longest delay.
+
+    Delays are in days.  A partial aggregate per task keeps a key holding a
+    large share of the rows from reaching one reducer as raw rows.
+    """
+    delay = (F.unix_micros(F.col(loaded)) - F.unix_micros(F.col(measured))) / F.lit(DAY_MICROS)
+    counts = df.select(key, delay.alias("_delay")).groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("_delay") > F.lit(late_days)).alias("n_late"),
+        F.max("_delay").alias("max_delay_days"),
+    )
+    return counts.select(key, "n_rows", "n_late", (F.col("n_late") / F.col("n_rows")).alias("late_share"), "max_delay_days")

@@ -17,6 +17,20 @@ REPAIRED_SAMPLES_SQL = (
     "SELECT * REPLACE (CASE WHEN quality = '1' THEN 'Excellent' ELSE quality END AS quality) FROM wine_samples"
 )
 
+# The latest row per sample id, ties broken by load time and then every other column.
+LATEST_SAMPLE_PER_ID_SQL = """
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY sample_id
+    ORDER BY analysed_at DESC NULLS LAST, loaded_at DESC NULLS LAST, winery_id DESC NULLS LAST,
+             lot_code DESC NULLS LAST, fixedacidity DESC NULLS LAST, volatileacidity DESC NULLS LAST,
+             citricacid DESC NULLS LAST, residualsugar DESC NULLS LAST, chlorides DESC NULLS LAST,
+             freesulfurdioxide DESC NULLS LAST, totalsulfurdioxide DESC NULLS LAST, density DESC NULLS LAST,
+             ph DESC NULLS LAST, sulphates DESC NULLS LAST, alcohol DESC NULLS LAST, quality DESC NULLS LAST
+  ) AS _rank FROM wine_samples)
+WHERE _rank = 1
+"""
+
 
 def drop_invalid_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples with a usable grade; rows with NULL, empty or '1' grades removed."""
@@ -31,3 +45,8 @@ def filter_class(spark: SparkSession, tables_dir: str, grade: str = EXCELLENT) -
 def repair_invalid_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All samples, grade '1' rewritten to 'Excellent'."""
     return cleaning.repair_invalid_labels(read_table(spark, tables_dir, WINE_SAMPLES))
+
+
+def latest_sample_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample once: a re-tested sample's latest analysis, re-loaded copies collapsed."""
+    return cleaning.latest_per_key(read_table(spark, tables_dir, WINE_SAMPLES))

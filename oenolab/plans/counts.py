@@ -29,6 +29,14 @@ SELECT winery_id,
 FROM wine_samples GROUP BY winery_id
 """
 
+# Rows loaded more than ten days after analysis, per winery.
+LATE_LOADS_BY_WINERY_SQL = """
+WITH d AS (SELECT winery_id, (epoch_us(loaded_at) - epoch_us(analysed_at)) / 86400000000.0 AS delay FROM wine_samples)
+SELECT winery_id, count(*) AS n_rows, count(*) FILTER (WHERE delay > 10) AS n_late,
+       count(*) FILTER (WHERE delay > 10) / count(*) AS late_share, max(delay) AS max_delay_days
+FROM d GROUP BY winery_id
+"""
+
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, WINE_SAMPLES)
@@ -67,3 +75,8 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 def preview_transposed(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The preview rows transposed: one row per column."""
     return preview.preview_transposed(_samples(spark, tables_dir), n)
+
+
+def late_loads_by_winery(spark: SparkSession, tables_dir: str, late_days: float = 10.0) -> DataFrame:
+    """Per winery: rows, rows loaded more than ``late_days`` after analysis, share and longest delay."""
+    return counting.late_loads_by_key(_samples(spark, tables_dir), "winery_id", late_days)

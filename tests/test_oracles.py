@@ -15,6 +15,8 @@ PAIRS = {
     "drop_invalid_labels": (cleaning.drop_invalid_labels, cleaning.VALID_SAMPLES_SQL),
     "filter_class": (cleaning.filter_class, cleaning.EXCELLENT_SAMPLES_SQL),
     "repair_invalid_labels": (cleaning.repair_invalid_labels, cleaning.REPAIRED_SAMPLES_SQL),
+    "latest_sample_per_id": (cleaning.latest_sample_per_id, cleaning.LATEST_SAMPLE_PER_ID_SQL),
+    "late_loads_by_winery": (counts.late_loads_by_winery, counts.LATE_LOADS_BY_WINERY_SQL),
     "row_count": (counts.row_count, counts.ROW_COUNT_SQL),
     "label_counts": (counts.label_counts, counts.LABEL_COUNTS_SQL),
     "class_summary": (counts.class_summary, counts.CLASS_SUMMARY_SQL),
