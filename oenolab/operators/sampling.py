@@ -40,30 +40,24 @@ def random_folds(df: DataFrame, k: int = 2, seed: int = 7, key: str = "sample_id
     return df.withColumn(name, F.least(F.floor(draw * F.lit(k)), F.lit(k - 1)).cast("int"))
 
 
-_H1, _H2, _TIE, _ONE = "_order_h1", "_order_h2", "_order_tie", "_one"
+_H1, _H2, _ONE = "_order_h1", "_order_h2", "_one"
 
 
 def _with_order_keys(df: DataFrame, seed: int) -> DataFrame:
-    """Attach a seeded row order and checkpoint it so every pass sees the same rows.
+    """Attach a seeded row order made of two 64-bit hashes of each row's content.
 
-    Distinct rows are ordered by two 64-bit hashes of their content, which
-    does not depend on partitioning.  Identical rows are interchangeable, so
-    a per-row id only separates copies; the checkpoint (written to the
-    shared checkpoint folder) keeps those ids stable across the passes of
-    the ranking and across lost executors.
+    The order depends only on the rows and the seed, never on partitioning,
+    so every pass of the ranking and every recomputed task sees the same
+    order without materialising the input.  Rows that tie on both hashes
+    are identical, and swapping identical rows changes no output.
     """
-    from oenolab.session import shared_dir
-
-    shared_dir(df.sparkSession)
     cols = [F.col(c) for c in df.columns]
-    keyed = df.select(
+    return df.select(
         "*",
         row_hash(seed, *cols).alias(_H1),
         row_hash(seed + 1_000_003, *cols).alias(_H2),
-        F.monotonically_increasing_id().alias(_TIE),
         F.lit(1).alias(_ONE),
     )
-    return keyed.checkpoint(eager=True)
 
 
 def exact_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 30, name: str = "split") -> DataFrame:
@@ -75,7 +69,7 @@ def exact_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 30, name:
     columns = df.columns
     keyed = _with_order_keys(df, seed)
     n_test = math.ceil(keyed.count() * test_fraction)
-    ranked = running_totals(keyed, [], [_H1, _H2, _TIE], [_ONE])
+    ranked = running_totals(keyed, [], [_H1, _H2], [_ONE])
     return ranked.select(
         *columns,
         F.when(F.col(f"cum_{_ONE}") <= F.lit(n_test), F.lit("test")).otherwise(F.lit("train")).alias(name),
@@ -90,7 +84,7 @@ def stratified_folds(df: DataFrame, k: int = 3, seed: int = 30, label: str = "qu
     """
     columns = df.columns
     keyed = _with_order_keys(df, seed)
-    ranked = running_totals(keyed, [label], [_H1, _H2, _TIE], [_ONE])
+    ranked = running_totals(keyed, [label], [_H1, _H2], [_ONE])
     sizes = keyed.groupBy(label).agg(F.count(F.lit(1)).alias("_m"))
     fold = F.floor((F.col(f"cum_{_ONE}") - 1) * F.lit(k) / F.col("_m")).cast("int")
     return join_small(ranked, sizes, [label]).select(*columns, fold.alias(name))

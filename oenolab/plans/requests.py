@@ -78,9 +78,9 @@ def requests_with_deliveries(raw: DataFrame) -> DataFrame:
 def request_errors(raw: DataFrame, key: str) -> DataFrame:
     """Per ``key``: distinct requests, deliveries and requests that cannot be scored."""
     per_request = requests_with_deliveries(raw)
-    _, error = requests.request_error(F.col("payload"))
+    parts = requests.with_request_parts(per_request, keep=(key, "deliveries"))
     return (
-        per_request.select(key, "deliveries", error.isNotNull().alias("_invalid"))
+        parts.select(key, "deliveries", F.col("error").isNotNull().alias("_invalid"))
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("n_requests"),

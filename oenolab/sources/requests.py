@@ -17,14 +17,12 @@ from oenolab.schema import FEATURES
 _N = len(FEATURES)
 
 
-def request_error(payload: Column) -> tuple[Column, Column]:
-    """Return ``(feature_text, error)`` for a JSON payload column.
+_DOC = "_doc"
+_TEXT = "_feature_text"
 
-    ``error`` is NULL exactly when the payload is a JSON object whose key
-    ``feature`` (exact case) holds a string of at least eleven
-    ';'-separated tokens, the first eleven being plain decimals.
-    """
-    doc = F.try_parse_json(payload)
+
+def _error_from_doc(payload: Column, doc: Column) -> tuple[Column, Column]:
+    """``(feature_text, error)`` from a payload and its parsed variant ``doc``."""
     shape = F.schema_of_variant(doc)
     feature_v = F.try_variant_get(doc, "$.feature", "variant")
     feature_type = F.schema_of_variant(feature_v)
@@ -44,15 +42,37 @@ def request_error(payload: Column) -> tuple[Column, Column]:
     return text, error
 
 
+def request_error(payload: Column) -> tuple[Column, Column]:
+    """Return ``(feature_text, error)`` for a JSON payload column.
+
+    ``error`` is NULL exactly when the payload is a JSON object whose key
+    ``feature`` (exact case) holds a string of at least eleven
+    ';'-separated tokens, the first eleven being plain decimals.  To use
+    both parts of many rows, prefer :func:`with_request_parts`, which
+    parses each payload once.
+    """
+    return _error_from_doc(payload, F.try_parse_json(payload))
+
+
+def with_request_parts(requests: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """``keep`` columns plus ``_feature_text`` and ``error``, each payload parsed once.
+
+    The parse and the checks are separate projections, so the optimizer
+    keeps the parsed document as one column instead of repeating the JSON
+    parse inside every check that refers to it.
+    """
+    parsed = requests.select(*keep, F.col(payload_col).alias("_payload"), F.try_parse_json(payload_col).alias(_DOC))
+    text, error = _error_from_doc(F.col("_payload"), F.col(_DOC))
+    return parsed.select(*keep, text.alias(_TEXT), error.alias("error"))
+
+
 def parse_request_payloads(requests: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Eleven named doubles and ``error`` per request row (no de-duplication)."""
-    text, error = request_error(F.col(payload_col))
-    tokens = F.split(text, ";", -1)
-    feats = [
-        F.when(error.isNull(), plain_decimal(F.get(tokens, i))).alias(name)
-        for i, name in enumerate(FEATURES)
-    ]
-    return requests.select(*keep, *feats, error.alias("error"))
+    parts = with_request_parts(requests, payload_col, keep)
+    tokens = F.split(F.col(_TEXT), ";", -1)
+    ok = F.col("error").isNull()
+    feats = [F.when(ok, plain_decimal(F.get(tokens, i))).alias(name) for i, name in enumerate(FEATURES)]
+    return parts.select(*keep, *feats, "error")
 
 
 def one_row_per_request(requests: DataFrame, key: str = "request_id") -> DataFrame:
