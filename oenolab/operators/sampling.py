@@ -18,6 +18,10 @@ from oenolab.functions.hashing import row_hash, uniform_draw
 from oenolab.operators.joins import join_small
 from oenolab.operators.ranking import running_totals
 
+# Rows one window task ranks, at most about; and the fewest buckets used.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 16
+
 SAMPLE_SALT = "sample"
 SPLIT_SALT = "split"
 FOLD_SALT = "fold"
@@ -60,6 +64,21 @@ def _with_order_keys(df: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _bucket_count(rows: int) -> int:
+    return max(MIN_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET))
+
+
+def _hash_bucket(h: F.Column, n_buckets: int) -> F.Column:
+    """Equal slices of the 64-bit hash range, in hash order.
+
+    Hashes are uniform over that range, so the slices hold about equally
+    many rows and a window within one slice ranks about 1 / n_buckets of
+    the rows, whatever the table's size.
+    """
+    scaled = (h.cast("double") + F.lit(2.0**63)) / F.lit(2.0**64) * F.lit(n_buckets)
+    return F.least(F.floor(scaled), F.lit(n_buckets - 1)).cast("int")
+
+
 def exact_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 30, name: str = "split") -> DataFrame:
     """Add ``split`` with exactly ``ceil(test_fraction * n)`` rows in 'test'.
 
@@ -68,8 +87,10 @@ def exact_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 30, name:
     """
     columns = df.columns
     keyed = _with_order_keys(df, seed)
-    n_test = math.ceil(keyed.count() * test_fraction)
-    ranked = running_totals(keyed, [], [_H1, _H2], [_ONE])
+    n = keyed.count()
+    n_test = math.ceil(n * test_fraction)
+    bucket = _hash_bucket(F.col(_H1), _bucket_count(n))
+    ranked = running_totals(keyed, [], [_H1, _H2], [_ONE], bucket=bucket)
     return ranked.select(
         *columns,
         F.when(F.col(f"cum_{_ONE}") <= F.lit(n_test), F.lit("test")).otherwise(F.lit("train")).alias(name),
@@ -84,8 +105,10 @@ def stratified_folds(df: DataFrame, k: int = 3, seed: int = 30, label: str = "qu
     """
     columns = df.columns
     keyed = _with_order_keys(df, seed)
-    ranked = running_totals(keyed, [label], [_H1, _H2], [_ONE])
     sizes = keyed.groupBy(label).agg(F.count(F.lit(1)).alias("_m"))
+    largest = sizes.agg(F.max("_m")).first()[0] or 0
+    bucket = _hash_bucket(F.col(_H1), _bucket_count(largest))
+    ranked = running_totals(keyed, [label], [_H1, _H2], [_ONE], bucket=bucket)
     fold = F.floor((F.col(f"cum_{_ONE}") - 1) * F.lit(k) / F.col("_m")).cast("int")
     return join_small(ranked, sizes, [label]).select(*columns, fold.alias(name))
 
