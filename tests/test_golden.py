@@ -230,3 +230,18 @@ def test_no_nan_reaches_outputs(spark):
     df = spark.createDataFrame([(float("nan"),), (1.0,), (3.0,)], "x double")
     row = profile.describe_features(df, ["x"]).collect()[0]
     assert not math.isnan(row["mean"]) and row["mean"] == 2.0
+
+
+def test_delimited_reader_is_permissive(spark, tmp_path):
+    # Made-up delimited lines: a whole number, a decimal where an integer could be, a bad field,
+    # an empty grade and a short line.
+    (tmp_path / "part.csv").write_text("1.5;11;A\n2.5;15.0;B\n3.5;5.5;1\nx;7;\n4.5\n")
+    rows = delimited.read_delimited(spark, str(tmp_path), "a double, b double, c string").collect()
+    got = sorted(((r["a"] is None, r["a"] or 0), r["b"], r["c"]) for r in rows)
+    assert got == sorted([
+        ((False, 1.5), 11.0, "A"), ((False, 2.5), 15.0, "B"), ((False, 3.5), 5.5, "1"),
+        ((True, 0), 7.0, None), ((False, 4.5), None, None),
+    ])
+    inferred = delimited.read_delimited_inferred(spark, str(tmp_path), ["a", "b", "c"])
+    assert inferred.columns == ["a", "b", "c"]
+    assert dict(inferred.dtypes)["b"] == "double"
