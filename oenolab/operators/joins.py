@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import UserDefinedType
 
-# Largest row count of a derived table that is still broadcast to every task.
+# Largest derived table that is still broadcast to every task: rows, and
+# bytes measured as the length of each row written as JSON.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and their approximate serialised size in bytes, in one pass."""
+    plain = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, UserDefinedType)]
+    width = F.length(F.to_json(F.struct(*plain))) if plain else F.lit(0)
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("b")).first()
+    return int(row["n"]), int(row["b"])
 
 
 def join_small(
@@ -16,14 +27,18 @@ def join_small(
     on: list[str] | Column,
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Join ``big`` with a table expected to be small.
 
-    The small side is cached and counted first.  Only when it holds at most
-    ``max_rows`` rows is it broadcast; otherwise the join is left to the
-    planner (a shuffled join, re-planned at run time by adaptive execution).
+    The small side is persisted and measured first.  Only when it holds at
+    most ``max_rows`` rows and about ``max_bytes`` bytes is it broadcast;
+    otherwise the join is left to the planner (a shuffled join, re-planned
+    at run time by adaptive execution).  The persisted small side is reused
+    by the join, so its upstream runs once.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
+    rows, size = table_size(small)
+    if rows <= max_rows and size <= max_bytes:
         small = F.broadcast(small)
     return big.join(small, on, how)
