@@ -86,3 +86,35 @@ def late_loads_by_key(
         F.max("_delay").alias("max_delay_days"),
     )
     return counts.select(key, "n_rows", "n_late", (F.col("n_late") / F.col("n_rows")).alias("late_share"), "max_delay_days")
+
+
+def retest_changes_by_key(
+    df: DataFrame,
+    key: str = "winery_id",
+    sample: str = "sample_id",
+    measured: str = "analysed_at",
+    loaded: str = "loaded_at",
+    label: str = LABEL,
+) -> DataFrame:
+    """Per key: samples, re-tested samples and re-tested samples whose grade changed.
+
+    A sample is re-tested when it was analysed at more than one time; its
+    grade changed when the first analysis and the latest one carry
+    different grades (a missing grade counts as a grade of its own).  The
+    first and latest analyses are the minimum and maximum of a struct led by
+    the analysis time, so the per-sample step is an ordinary aggregate that
+    combines map-side; a sample belongs to the key of its latest row.
+    """
+    parts = [F.col(measured), F.col(loaded), F.col(label), F.col(key)]
+    per_sample = df.groupBy(sample).agg(F.min(F.struct(*parts)).alias("_first"), F.max(F.struct(*parts)).alias("_last"))
+    retested = F.col(f"_first.{measured}") != F.col(f"_last.{measured}")
+    changed = retested & ~F.col(f"_first.{label}").eqNullSafe(F.col(f"_last.{label}"))
+    counts = per_sample.select(
+        F.col(f"_last.{key}").alias(key), retested.alias("_retested"), changed.alias("_changed")
+    ).groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.count_if("_retested").alias("n_retested"),
+        F.count_if("_changed").alias("n_grade_changed"),
+    )
+    share = F.when(F.col("n_retested") > 0, F.col("n_grade_changed") / F.col("n_retested"))
+    return counts.select(key, "n_samples", "n_retested", "n_grade_changed", share.alias("change_share"))

@@ -37,6 +37,29 @@ SELECT winery_id, count(*) AS n_rows, count(*) FILTER (WHERE delay > 10) AS n_la
 FROM d GROUP BY winery_id
 """
 
+# Re-tested samples and grade changes between first and latest analysis, per winery.
+RETEST_GRADE_CHANGES_SQL = """
+WITH o AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY sample_id ORDER BY analysed_at ASC NULLS FIRST, loaded_at ASC NULLS FIRST,
+                       quality ASC NULLS FIRST, winery_id ASC NULLS FIRST) AS first_no,
+    row_number() OVER (PARTITION BY sample_id ORDER BY analysed_at DESC NULLS LAST, loaded_at DESC NULLS LAST,
+                       quality DESC NULLS LAST, winery_id DESC NULLS LAST) AS last_no
+  FROM wine_samples),
+s AS (
+  SELECT sample_id,
+         max(analysed_at) FILTER (WHERE first_no = 1) AS first_at, max(analysed_at) FILTER (WHERE last_no = 1) AS last_at,
+         max(quality) FILTER (WHERE first_no = 1) AS first_q, max(quality) FILTER (WHERE last_no = 1) AS last_q,
+         max(winery_id) FILTER (WHERE last_no = 1) AS winery_id
+  FROM o GROUP BY sample_id)
+SELECT winery_id, count(*) AS n_samples, count(*) FILTER (WHERE first_at <> last_at) AS n_retested,
+       count(*) FILTER (WHERE first_at <> last_at AND first_q IS DISTINCT FROM last_q) AS n_grade_changed,
+       CASE WHEN count(*) FILTER (WHERE first_at <> last_at) > 0 THEN
+         count(*) FILTER (WHERE first_at <> last_at AND first_q IS DISTINCT FROM last_q)
+         / count(*) FILTER (WHERE first_at <> last_at) END AS change_share
+FROM s GROUP BY winery_id
+"""
+
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, WINE_SAMPLES)
@@ -80,3 +103,8 @@ def preview_transposed(spark: SparkSession, tables_dir: str, n: int = 5) -> Data
 def late_loads_by_winery(spark: SparkSession, tables_dir: str, late_days: float = 10.0) -> DataFrame:
     """Per winery: rows, rows loaded more than ``late_days`` after analysis, share and longest delay."""
     return counting.late_loads_by_key(_samples(spark, tables_dir), "winery_id", late_days)
+
+
+def retest_grade_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per winery: samples, re-tested samples and those whose grade changed on re-test."""
+    return counting.retest_changes_by_key(_samples(spark, tables_dir), "winery_id")

@@ -156,6 +156,12 @@ def saved_forest(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
+def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each feature in the saved single-fit forest of this table folder."""
+    model = forest.load_model(saved_forest(spark, tables_dir))
+    return forest.feature_importances(model, spark)
+
+
 def _grid(spark: SparkSession, tables_dir: str, grid_name: str) -> list[tuple[int, int, int]]:
     """The nine (cell_no, num_trees, max_depth) cells of a named grid, in cell order."""
     rows = (

@@ -109,3 +109,12 @@ def test_save_load_round_trip(spark, tables):
     for r in rows:
         assert r["prediction_saved"] == r["prediction_loaded"]
         assert r["probability_saved"] == r["probability_loaded"]
+
+
+def test_feature_importances(trained, spark):
+    rows = forest.feature_importances(trained.model, spark).collect()
+    assert [r["feature"] for r in rows] == list(FEATURES)
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert sorted(r["importance_rank"] for r in rows) == list(range(1, len(FEATURES) + 1))
+    top = min(rows, key=lambda r: r["importance_rank"])
+    assert top["importance"] == max(r["importance"] for r in rows)
