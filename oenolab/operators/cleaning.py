@@ -44,3 +44,25 @@ def latest_per_key(df: DataFrame, key: str = "sample_id", order: tuple[str, ...]
     others = [c for c in df.columns if c != key and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])).alias("_best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in order + tuple(others)]).select(*df.columns)
+
+
+def normalised_code(code):
+    """A label code without surrounding spaces, in upper case; NULL stays NULL."""
+    return F.upper(F.trim(code))
+
+
+def code_spellings(df: DataFrame, column: str = "lot_code") -> DataFrame:
+    """Per normalised code: rows and the distinct raw spellings that map to it.
+
+    Rows are first counted per (normalised, raw) pair with a map-side
+    partial aggregate, so a code used by many rows reaches the shuffle as a
+    few counts; the second aggregate sees one row per spelling.
+    """
+    raw = "_raw_code"
+    per_spelling = df.groupBy(normalised_code(F.col(column)).alias(column), F.col(column).alias(raw)).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_spelling.groupBy(column).agg(
+        F.sum("_n").alias("n_rows"),
+        F.count(raw).alias("n_spellings"),
+    )

@@ -31,6 +31,12 @@ SELECT * EXCLUDE (_rank) FROM (
 WHERE _rank = 1
 """
 
+# Rows and distinct raw spellings per trimmed, upper-cased lot code.
+LOT_CODE_SPELLINGS_SQL = """
+SELECT upper(trim(lot_code)) AS lot_code, count(*) AS n_rows, count(DISTINCT lot_code) AS n_spellings
+FROM wine_samples GROUP BY upper(trim(lot_code))
+"""
+
 
 def drop_invalid_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples with a usable grade; rows with NULL, empty or '1' grades removed."""
@@ -50,3 +56,8 @@ def repair_invalid_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_sample_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sample once: a re-tested sample's latest analysis, re-loaded copies collapsed."""
     return cleaning.latest_per_key(read_table(spark, tables_dir, WINE_SAMPLES))
+
+
+def lot_code_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalised lot code: its rows and how many raw spellings map to it."""
+    return cleaning.code_spellings(read_table(spark, tables_dir, WINE_SAMPLES), "lot_code")

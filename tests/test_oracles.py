@@ -18,6 +18,7 @@ PAIRS = {
     "latest_sample_per_id": (cleaning.latest_sample_per_id, cleaning.LATEST_SAMPLE_PER_ID_SQL),
     "late_loads_by_winery": (counts.late_loads_by_winery, counts.LATE_LOADS_BY_WINERY_SQL),
     "retest_grade_changes": (counts.retest_grade_changes, counts.RETEST_GRADE_CHANGES_SQL),
+    "lot_code_spellings": (cleaning.lot_code_spellings, cleaning.LOT_CODE_SPELLINGS_SQL),
     "row_count": (counts.row_count, counts.ROW_COUNT_SQL),
     "label_counts": (counts.label_counts, counts.LABEL_COUNTS_SQL),
     "class_summary": (counts.class_summary, counts.CLASS_SUMMARY_SQL),
