@@ -49,9 +49,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Checkpoints, saved models, streaming progress and job outputs of the
-    table-level jobs live below it.  When the session names no folder (a
-    local run or a test), a fresh local folder is created and registered as
-    the checkpoint folder, so ``DataFrame.checkpoint()`` works as well.
+    table-level jobs live below it.  When a local session names no folder
+    (a test or a laptop run), a fresh local folder is created and registered
+    as the checkpoint folder.  A cluster session must name a shared folder:
+    a folder on the driver's disk is invisible to the executors.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext.getCheckpointDir()
@@ -61,6 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
         return conf_dir
     if ctx_dir:
         return ctx_dir
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     local = tempfile.mkdtemp(prefix="oenolab-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
