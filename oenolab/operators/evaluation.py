@@ -2,7 +2,8 @@
 
 Rows are first reduced to counts of positives and negatives per (run,
 distinct score), so tied scores form one curve point and a run with many
-repeated scores costs little.  Running totals along descending scores come
+repeated scores costs little.  That reduced table is checkpointed, so the
+several passes of the ranking read it instead of the scored rows.  Running totals along descending scores come
 from :func:`oenolab.operators.ranking.running_totals`, which splits each run
 into buckets, so a run holding most of the rows is still spread over tasks.
 Areas are sums of per-point terms, computed with plain aggregates.
@@ -19,6 +20,7 @@ from oenolab.functions.grades import display_answer, label_at
 from oenolab.functions.numbers import clip
 from oenolab.operators.joins import join_small
 from oenolab.operators.ranking import running_totals
+from oenolab.session import checkpointed
 
 # Points kept on a reduced ROC curve, the customary default of binned evaluators.
 DEFAULT_CURVE_POINTS = 1000
@@ -65,7 +67,7 @@ def curve_points(scored: DataFrame, keys: Sequence[str], score: str = "score", p
     ``cum_pos``, ``cum_neg`` (rows at or above it) and the group totals
     ``total_pos``, ``total_neg``.
     """
-    counts = score_counts(scored, keys, score, positive)
+    counts = checkpointed(score_counts(scored, keys, score, positive))
     cum = running_totals(counts, keys, score, ["pos", "neg"], descending=True)
     totals = counts.groupBy(*keys).agg(F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg"))
     return join_small(cum, totals, list(keys))
@@ -178,7 +180,7 @@ def binned_area_under_roc(scored: DataFrame, keys: Sequence[str], max_points: in
     ``ceil(d / max_points)`` scores, d being the group's distinct scores, so
     the result is exact when d <= ``max_points``.
     """
-    counts = score_counts(scored, keys, score, positive).withColumn("_one", F.lit(1))
+    counts = checkpointed(score_counts(scored, keys, score, positive).withColumn("_one", F.lit(1)))
     ranked = running_totals(counts, keys, score, ["_one"], descending=True)
     sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
     grouped = (

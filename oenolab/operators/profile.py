@@ -19,6 +19,7 @@ from oenolab.functions.grades import is_valid_grade
 from oenolab.functions.numbers import clip, nan_to_null
 from oenolab.operators.joins import join_small
 from oenolab.operators.ranking import exact_quantiles
+from oenolab.session import checkpointed
 from oenolab.schema import FEATURES, LABEL, PAIR_FEATURES
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -140,7 +141,7 @@ def feature_histograms(df: DataFrame, features: Sequence[str] = FEATURES, max_bi
     Equal values are counted first, so the binning pass works on distinct
     values; empty bins are emitted with a count of 0.
     """
-    counts = value_counts(melt_features(df, (), features), ["feature"])
+    counts = checkpointed(value_counts(melt_features(df, (), features), ["feature"]))
     quart = exact_quantiles(counts, ["feature"], "value", {"q1": 0.25, "q3": 0.75}, counts="cnt")
     bounds = counts.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     params = quart.join(bounds, "feature").select(
@@ -170,7 +171,7 @@ def _valid_long(df: DataFrame, features: Sequence[str], label: str, ids: Sequenc
 
 def box_fences(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
     """Quartiles and 1.5 IQR fences per feature and valid grade."""
-    counts = value_counts(_valid_long(df, features, label), ["feature", "quality"])
+    counts = checkpointed(value_counts(_valid_long(df, features, label), ["feature", "quality"]))
     quart = exact_quantiles(counts, ["feature", "quality"], "value", QUARTILES, counts="cnt")
     iqr = F.col("q3") - F.col("q1")
     return quart.select(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oenolab.operators.joins import join_small
+from oenolab.session import checkpointed
 
 DEFAULT_BUCKETS = 128
 
@@ -115,14 +116,18 @@ def exact_quantiles(
     ``quantile_cont`` and Spark's ``percentile`` do.  Equal values are
     counted first, running counts locate each position, and only the few
     values at those positions are kept.  ``long`` may already hold distinct
-    values with a count column ``counts``.  NULL values are ignored.
+    values with a count column ``counts`` (then pass a checkpointed table,
+    since the ranking reads it several times); otherwise the distinct
+    values are counted and checkpointed here.  NULL values are ignored.
     Output: ``keys``, ``n`` and one column per entry of ``probs``.
     """
     keys = list(keys)
     work = long if keys else long.withColumn(_ONE, F.lit(0))
     keys_eff = keys or [_ONE]
     if counts is None:
-        distinct = work.where(F.col(value).isNotNull()).groupBy(*keys_eff, value).agg(F.count(F.lit(1)).alias("_cnt"))
+        distinct = checkpointed(
+            work.where(F.col(value).isNotNull()).groupBy(*keys_eff, value).agg(F.count(F.lit(1)).alias("_cnt"))
+        )
     else:
         distinct = work.where(F.col(value).isNotNull()).select(*keys_eff, value, F.col(counts).alias("_cnt"))
     ranked = running_totals(distinct, keys_eff, value, ["_cnt"])

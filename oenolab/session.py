@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -70,6 +70,18 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or local
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, lineage cut.
+
+    Used for reduced tables (distinct values with counts, score counts)
+    that several later passes read: they then read these files instead of
+    scanning and reducing the source again, and a lost executor recovers
+    from the files rather than from the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing path below the shared folder for one run."""
     base = shared_dir(spark).rstrip("/")
@@ -93,4 +105,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-__all__ = ["build_session", "shared_dir", "fresh_dir", "path_exists", "local_path"]
+__all__ = ["build_session", "shared_dir", "checkpointed", "fresh_dir", "path_exists", "local_path"]
