@@ -47,21 +47,42 @@ def value_counts(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _moments(long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    v = F.col("value")
-    return long.groupBy(*keys).agg(
-        F.count(v).alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
+def _moments_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """n, mean, sample std, min and max per group from distinct values and their counts.
+
+    The mean comes from weighted sums; the variance from a second pass of
+    squared deviations from that mean, which stays accurate where a single
+    pass of sums of squares would cancel.  ``counts`` may hold a NULL value
+    row, so a group whose values are all missing is kept with n = 0.
+    """
+    v, c = F.col("value"), F.col("cnt")
+    present = v.isNotNull()
+    first = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(present, c)), F.lit(0)).cast("bigint").alias("n"),
+        (F.sum(v * c) / F.sum(F.when(present, c))).alias("mean"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
+    spread = (
+        join_small(counts.where(present), first.select(*keys, "mean"), list(keys))
+        .groupBy(*keys)
+        .agg(F.sum(c * F.pow(v - F.col("mean"), 2)).alias("_m2"))
+    )
+    std = F.when(F.col("n") >= 2, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
+    return first.join(spread, list(keys), "left").select(*keys, "n", "mean", std.alias("std"), "min", "max")
 
 
 def describe_long(long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, mean, sample std, min, linear quartiles and max per group."""
-    quartiles = exact_quantiles(long, keys, "value", QUARTILES).drop("n")
-    return _moments(long, keys).join(quartiles, list(keys), "left").select(
+    """Count, mean, sample std, min, linear quartiles and max per group.
+
+    The source is scanned once: equal values are counted (a NULL value
+    included, so empty groups stay) and checkpointed, and both the moments
+    and the exact quartiles are computed from that small table.
+    """
+    counts = checkpointed(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
+    present = counts.where(F.col("value").isNotNull())
+    quartiles = exact_quantiles(present, keys, "value", QUARTILES, counts="cnt").drop("n")
+    return _moments_from_counts(counts, keys).join(quartiles, list(keys), "left").select(
         *keys, "n", "mean", "std", "min", "q1", "median", "q3", "max"
     )
 
