@@ -68,8 +68,11 @@ def _moments_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.sum(c * F.pow(v - F.col("mean"), 2)).alias("_m2"))
     )
-    std = F.when(F.col("n") >= 2, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
-    return first.join(spread, list(keys), "left").select(*keys, "n", "mean", std.alias("std"), "min", "max")
+    # A constant group is exact: its mean is the value and its spread 0.
+    constant = F.col("min") == F.col("max")
+    mean = F.when(constant, F.col("min")).otherwise(F.col("mean"))
+    std = F.when(F.col("n") >= 2, F.when(constant, F.lit(0.0)).otherwise(F.sqrt(F.col("_m2") / (F.col("n") - 1))))
+    return first.join(spread, list(keys), "left").select(*keys, "n", mean.alias("mean"), std.alias("std"), "min", "max")
 
 
 def describe_long(long: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -295,16 +298,19 @@ def class_densities(df: DataFrame, features: Sequence[str] = PAIR_FEATURES, labe
     """Gaussian kernel density per feature and valid grade on a common grid.
 
     Scott's bandwidth ``h = s c^(-1/5)``; a grade with fewer than two values
-    or no spread gets no curve.  Equal values are counted first, then each
-    distinct value adds its weighted kernel to the grid points, and a
+    or no spread gets no curve.  Equal values are counted once and
+    checkpointed; the bandwidths, ranges and shares come from that table,
+    each distinct value adds its weighted kernel to the grid points, and a
     partial aggregate sums the contributions per point.
     """
     long = _valid_long(df, features, label)
-    counts = value_counts(long, ["feature", "quality"])
+    counts = checkpointed(value_counts(long, ["feature", "quality"]))
     v = F.col("value")
-    group_stats = long.groupBy("feature", "quality").agg(F.count(v).alias("c"), F.stddev_samp(v).alias("s"))
-    feature_stats = long.groupBy("feature").agg(
-        F.count(v).alias("c_all"), F.min(v).alias("lo"), F.max(v).alias("hi")
+    group_stats = _moments_from_counts(counts, ["feature", "quality"]).select(
+        "feature", "quality", F.col("n").alias("c"), F.col("std").alias("s")
+    )
+    feature_stats = counts.groupBy("feature").agg(
+        F.sum("cnt").alias("c_all"), F.min(v).alias("lo"), F.max(v).alias("hi")
     )
     params = (
         group_stats.join(feature_stats, "feature")

@@ -245,3 +245,14 @@ def test_delimited_reader_is_permissive(spark, tmp_path):
     inferred = delimited.read_delimited_inferred(spark, str(tmp_path), ["a", "b", "c"])
     assert inferred.columns == ["a", "b", "c"]
     assert dict(inferred.dtypes)["b"] == "double"
+
+
+def test_constant_groups_are_exact(spark):
+    # Made-up grades: one with a constant value that sums inexactly, one with a spread.
+    df = spark.createDataFrame(
+        [(0.1, "Excellent")] * 3 + [(1.0, "Poor"), (2.0, "Poor"), (4.0, "Poor")], "x double, quality string"
+    )
+    stats = {r["quality"]: r for r in profile.describe_features_by_class(df, ["x"]).collect()}
+    assert stats["Excellent"]["mean"] == 0.1 and stats["Excellent"]["std"] == 0.0
+    curves = {r["quality"] for r in profile.class_densities(df, ["x"]).collect()}
+    assert curves == {"Poor"}
