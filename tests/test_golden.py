@@ -18,7 +18,7 @@ VALUES = [9.0, 9.5, 9.5, 10.0, 10.0, 10.5, 11.0, 15.0]
 
 @pytest.fixture(scope="module")
 def values(spark):
-    # Eight measurements of one feature, all graded Excellent.
+    # Eight made-up measurements of one feature, all graded Excellent.
     return spark.createDataFrame([(v, "Excellent") for v in VALUES], "x double, quality string")
 
 
@@ -75,7 +75,7 @@ def test_constant_empty_single_null_and_nan(spark):
     assert corr["n"] == 2 and corr["r"] is None
 
 
-# Label and score of eight scored rows.
+# Made-up label and score of eight scored rows.
 SCORED = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.6), (0, 0.4), (1, 0.3), (0, 0.2), (0, 0.1)]
 
 
