@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oenolab.functions.grades import display_answer
-from oenolab.operators import forest
+from oenolab.functions.grades import display_answer, is_binary_grade
+from oenolab.operators import cleaning, forest
 from oenolab.plans import training
 from oenolab.plans.requests import requests_with_deliveries
-from oenolab.schema import FEATURES, LABEL
+from oenolab.schema import EXCELLENT, FEATURES, LABEL
 from oenolab.session import fresh_dir
 from oenolab.sources import requests
 from oenolab.sources.tables import (
@@ -102,3 +102,49 @@ def save_load_model_roundtrip(spark: SparkSession, tables_dir: str, model_path:
         F.col("saved_probability").alias("probability_saved"),
         F.col("loaded_probability").alias("probability_loaded"),
     )
+
+
+def score_drift(model_path: str, unlabelled: DataFrame, labelled: DataFrame, key: str = "winery_id") -> DataFrame:
+    """Per key: the share of unlabelled samples scored Excellent next to the labelled Excellent share.
+
+    Unlabelled samples count once per sample id (rows equal in it are
+    copies) and only when all features are present.  Labelled samples count
+    once, by their latest analysis, when that grade is Excellent or Poor.
+    Both sides are per-key aggregates that combine map-side, so only two
+    small tables are joined.
+    """
+    model = forest.load_model(model_path)
+    samples = features_as_double(unlabelled.dropDuplicates(["sample_id"]).select("sample_id", key, *FEATURES))
+    scored = forest.score(model, samples).where(F.col("predicted_label").isNotNull())
+    predicted = scored.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count_if(F.col("predicted_label") == F.lit(EXCELLENT)).alias("n_scored_excellent"),
+    )
+    latest = cleaning.latest_per_key(labelled).where(is_binary_grade(F.col(LABEL)))
+    graded = latest.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_labelled"),
+        F.count_if(F.col(LABEL) == F.lit(EXCELLENT)).alias("n_labelled_excellent"),
+    )
+    both = predicted.join(graded, key, "full_outer")
+    n_s, n_l = F.coalesce("n_scored", F.lit(0)), F.coalesce("n_labelled", F.lit(0))
+    scored_share = F.when(n_s > 0, F.col("n_scored_excellent") / n_s)
+    labelled_share = F.when(n_l > 0, F.col("n_labelled_excellent") / n_l)
+    return both.select(
+        key,
+        n_s.cast("bigint").alias("n_scored"),
+        scored_share.alias("scored_excellent_share"),
+        n_l.cast("bigint").alias("n_labelled"),
+        labelled_share.alias("labelled_excellent_share"),
+        (scored_share - labelled_share).alias("share_difference"),
+    )
+
+
+def score_drift_by_winery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per winery: the saved forest's Excellent share on unlabelled samples against the labelled share."""
+    model_path = training.saved_forest(spark, tables_dir)
+    return score_drift(
+        model_path,
+        read_table(spark, tables_dir, UNLABELLED_SAMPLES),
+        read_table(spark, tables_dir, WINE_SAMPLES),
+        "winery_id",
+    )

@@ -118,3 +118,21 @@ def test_feature_importances(trained, spark):
     assert sorted(r["importance_rank"] for r in rows) == list(range(1, len(FEATURES) + 1))
     top = min(rows, key=lambda r: r["importance_rank"])
     assert top["importance"] == max(r["importance"] for r in rows)
+
+
+def test_score_drift_by_winery(trained, spark, tables):
+    unlabelled = read_table(spark, tables, UNLABELLED_SAMPLES)
+    labelled = read_table(spark, tables, WINE_SAMPLES)
+    rows = scoring.score_drift(trained.model_path, unlabelled, labelled).collect()
+    assert len({r["winery_id"] for r in rows}) == len(rows)
+    complete = unlabelled.dropDuplicates(["sample_id"]).where(
+        " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in FEATURES)
+    )
+    assert sum(r["n_scored"] for r in rows) == complete.count()
+    graded_ids = labelled.where(F.col("quality").isin("Excellent", "Poor")).select("sample_id").distinct().count()
+    assert sum(r["n_labelled"] for r in rows) <= graded_ids
+    for r in rows:
+        for share in ("scored_excellent_share", "labelled_excellent_share"):
+            assert r[share] is None or 0.0 <= r[share] <= 1.0
+        if r["scored_excellent_share"] is not None and r["labelled_excellent_share"] is not None:
+            assert r["share_difference"] == pytest.approx(r["scored_excellent_share"] - r["labelled_excellent_share"])
