@@ -50,6 +50,9 @@ def running_totals(
     columns break ties.  With ``next_value`` a column ``next_<order>`` holds
     the following value of the first order column, NULL for the last row.
 
+    Group keys must not be NULL: buckets are joined back on the keys, and a
+    NULL key matches nothing.  Filter or fill such rows first.
+
     ``bucket`` may give each row's bucket directly: an integer column that
     never decreases along the traversal order, such as a slice of a uniform
     hash range.  Otherwise groups are cut into ``n_buckets`` at approximate
@@ -118,7 +121,8 @@ def exact_quantiles(
     values at those positions are kept.  ``long`` may already hold distinct
     values with a count column ``counts`` (then pass a checkpointed table,
     since the ranking reads it several times); otherwise the distinct
-    values are counted and checkpointed here.  NULL values are ignored.
+    values are counted and checkpointed here.  NULL values are ignored;
+    group keys must not be NULL (see :func:`running_totals`).
     Output: ``keys``, ``n`` and one column per entry of ``probs``.
     """
     keys = list(keys)
