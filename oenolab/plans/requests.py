@@ -55,6 +55,17 @@ SELECT client_ref, count(*) AS n_requests, CAST(sum(deliveries) AS BIGINT) AS n_
 FROM e GROUP BY client_ref
 """
 
+# Per client, over distinct requests: requests, those received over an hour after sending, delays.
+REQUEST_DELAY_BY_CLIENT_SQL = """
+WITH r AS (SELECT * FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+d AS (SELECT client_ref, epoch_us(received_at) - epoch_us(sent_at) AS delay_us FROM r)
+SELECT client_ref, count(*) AS n_requests, count(*) FILTER (WHERE delay_us > 3600000000) AS n_late,
+       avg(delay_us) / 1000000.0 AS mean_delay_s, max(delay_us) / 1000000.0 AS max_delay_s
+FROM d GROUP BY client_ref
+"""
+
+LATE_AFTER_SECONDS = 3600.0
+
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SCORE_REQUESTS)
@@ -97,3 +108,28 @@ def request_errors_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
         "client_ref", "n_requests", "n_deliveries", "n_invalid",
         (F.col("n_invalid") / F.col("n_requests")).alias("invalid_share"),
     )
+
+
+def request_delays(raw: DataFrame, key: str = "client_ref", late_after_s: float = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per ``key``, over distinct requests: requests, late ones, mean and longest delay in seconds.
+
+    The delay runs from the client's sending time to receipt.  Deliveries
+    of one request are identical copies, so each request counts once; the
+    per-key aggregate combines map-side, so a client sending a large share
+    of the requests reaches the shuffle as one buffer per task.
+    """
+    # Whole microseconds are summed exactly; seconds come after the aggregate.
+    delay_us = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("sent_at"))
+    per_request = requests.one_row_per_request(raw).select(key, delay_us.alias("_delay_us"))
+    micros = F.lit(1_000_000.0)
+    return per_request.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("_delay_us") > F.lit(int(late_after_s * 1_000_000))).alias("n_late"),
+        (F.avg("_delay_us") / micros).alias("mean_delay_s"),
+        (F.max("_delay_us") / micros).alias("max_delay_s"),
+    )
+
+
+def request_delay_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: distinct requests, those received over an hour late, mean and longest delay."""
+    return request_delays(_requests(spark, tables_dir), "client_ref")

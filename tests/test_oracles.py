@@ -54,6 +54,7 @@ PAIRS = {
     "line_quality_by_file": (lines.line_quality_by_file, lines.LINE_QUALITY_BY_FILE_SQL),
     "parse_request_features": (requests.parse_request_features, requests.PARSE_REQUEST_FEATURES_SQL),
     "request_errors_by_client": (requests.request_errors_by_client, requests.REQUEST_ERRORS_BY_CLIENT_SQL),
+    "request_delay_by_client": (requests.request_delay_by_client, requests.REQUEST_DELAY_BY_CLIENT_SQL),
     "publish_unlabelled_table": (setup.publish_unlabelled_table, setup.PUBLISHED_UNLABELLED_SQL),
     "explore_wine_quality": (explore.explore_wine_quality, explore.EXPLORE_COUNTS_SQL),
 }
