@@ -169,10 +169,10 @@ class TextEncoder:
         return Encoded(flat, piece_ends[np.cumsum(n)], stops)
 
 
-def slices(texts: pa.Array):
-    """The texts of a batch in runs of about ``SLICE_BYTES`` bytes: pairs of first row and texts."""
+def slices(texts: pa.Array, most: int = SLICE_BYTES):
+    """The texts of a batch in runs of about ``most`` bytes: pairs of first row and texts."""
     size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    part = (np.cumsum(size, dtype=np.int64) - size) // SLICE_BYTES
+    part = (np.cumsum(size, dtype=np.int64) - size) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)] if len(texts) else [0]
     for a, b in zip(cuts, cuts[1:], strict=False):
         yield a, texts.slice(a, b - a)
