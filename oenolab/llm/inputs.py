@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oenolab.session import fresh_dir
 from oenolab.sources.tables import read_table
 
 
@@ -22,3 +23,10 @@ def text_or_empty(column: str = "text") -> Column:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file. ``folder`` defaults to the environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of the shared storage and read back, lineage cut."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
