@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the table folders, DuckDB views.
+"""Shared fixtures: one local Spark session and the table folders.
 
 The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table folders
 comes from the environment variable ``TEST_DATA_DIR``.
@@ -6,12 +6,9 @@ comes from the environment variable ``TEST_DATA_DIR``.
 
 from __future__ import annotations
 
-import datetime
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -55,33 +52,3 @@ def odd_tables() -> str:
     if not os.path.isdir(path):
         pytest.skip("no table folder with odd rows")
     return path
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per Parquet table of ``folder``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in sorted(os.listdir(folder)):
-        if name.endswith(".parquet"):
-            path = os.path.join(folder, name).replace("'", "''")
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def normalise(value):
-    """Compare-friendly form: floats to 6 places, timestamps as naive UTC."""
-    if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 6) + 0.0
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    if isinstance(value, datetime.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return value.isoformat()
-    return value
-
-
-def as_bag(rows) -> list[tuple]:
-    """Rows as a sorted list of normalised tuples (a multiset)."""
-    out = [tuple(normalise(v) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))

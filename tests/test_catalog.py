@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from table_checks import as_bag
 from oenolab.plans import setup
 from oenolab.sources import catalog
 from oenolab.sources.delimited import parse_lines

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import as_bag, duck_over
+from table_checks import as_bag, duck_over
 from oenolab.operators import profile
 
 COLUMNS = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]

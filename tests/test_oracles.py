@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import as_bag, duck_over
+from table_checks import as_bag, duck_over
 from oenolab.plans import cleaning, counts, explore, features, holdout, lines, profiling, requests, sampling, setup
 
 PAIRS = {

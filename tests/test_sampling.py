@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from table_checks import as_bag
 from oenolab.operators import cleaning, sampling
 from oenolab.plans import sampling as sampling_jobs
 from oenolab.sources.tables import WINE_SAMPLES, read_table

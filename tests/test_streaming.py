@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from table_checks import as_bag
 from oenolab.operators.counting import class_summary_by_key
 from oenolab.plans import requests as request_jobs
 from oenolab.plans import scoring, training
