@@ -33,7 +33,7 @@ _FACTORS = mixed(np.arange(11, 11 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64
 #: Unlike orders in which the sets of a token are lined up.
 ORDERS = 4
 #: Members of a set that tell whether a pair has been met before. Further ones may repeat pairs, but lose none.
-EARLY_MEMBERS = 64
+EARLY_MEMBERS = 8
 
 
 @dataclass
