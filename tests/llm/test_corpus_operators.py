@@ -153,9 +153,13 @@ def test_repeated_lines(spark):
     assert [found[i].n_dropped for i in range(1, 6)] == [0, 1, 0, 0, 1]
 
 
-def test_edit_distance():
-    assert fuzzy_lines.edit_distance([1, 2, 3, 4], [1, 3, 4, 5]) == 2
-    assert fuzzy_lines.edit_distance([], [1, 2]) == 2 and fuzzy_lines.edit_distance([1, 2], []) == 2
+def test_similar_lines(spark):
+    words, other = prose(5, 300).split(" "), prose(6, 300).split(" ")
+    variants = [" ".join([*words[:i], f"new{i}", *words[i + 1 :]]) for i in range(60)]
+    rows = [*enumerate(variants), (100, " ".join(words[:150] + other[:150])), (101, " ".join(other)), (101, " ".join(other))]
+    found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(found) == len(rows)
+    assert {x.doc_id for x in found if x.text} == {0, 100, 101}
 
 
 def test_components(spark):
