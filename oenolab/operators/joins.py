@@ -35,10 +35,17 @@ def join_small(
     most ``max_rows`` rows and about ``max_bytes`` bytes is it broadcast;
     otherwise the join is left to the planner (a shuffled join, re-planned
     at run time by adaptive execution).  The persisted small side is reused
-    by the join, so its upstream runs once.
+    by the join, so its upstream runs once.  Columns named by a list match
+    NULL with NULL, as groups do.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     rows, size = table_size(small)
+    keys = [] if isinstance(on, Column) else on
+    right = small.withColumnsRenamed({k: f"_small_{k}" for k in keys}) if keys else small
     if rows <= max_rows and size <= max_bytes:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+        right = F.broadcast(right)
+    if not keys:
+        return big.join(right, on, how)
+    same = [F.col(k).eqNullSafe(F.col(f"_small_{k}")) for k in keys]
+    rest = [c for c in [*big.columns, *small.columns] if c not in on]
+    return big.join(right, same, how).select(*on, *rest)

@@ -50,8 +50,7 @@ def running_totals(
     columns break ties.  With ``next_value`` a column ``next_<order>`` holds
     the following value of the first order column, NULL for the last row.
 
-    Group keys must not be NULL: buckets are joined back on the keys, and a
-    NULL key matches nothing.  Filter or fill such rows first.
+    Rows with a NULL group key form a group of their own.
 
     ``bucket`` may give each row's bucket directly: an integer column that
     never decreases along the traversal order, such as a slice of a uniform
@@ -121,8 +120,7 @@ def exact_quantiles(
     values at those positions are kept.  ``long`` may already hold distinct
     values with a count column ``counts`` (then pass a checkpointed table,
     since the ranking reads it several times); otherwise the distinct
-    values are counted and checkpointed here.  NULL values are ignored;
-    group keys must not be NULL (see :func:`running_totals`).
+    values are counted and checkpointed here.  NULL values are ignored.
     Output: ``keys``, ``n`` and one column per entry of ``probs``.
     """
     keys = list(keys)
@@ -159,7 +157,7 @@ def exact_quantiles(
     in_hi = (F.col("_hi") >= start) & (F.col("_hi") < F.col("cum__cnt"))
     on = in_lo | in_hi
     for k in keys_eff:
-        on = (F.col(k) == F.col(f"_pk_{k}")) & on
+        on = F.col(k).eqNullSafe(F.col(f"_pk_{k}")) & on
     hits = join_small(ranked, positions, on).select(
         *keys_eff,
         "q",
@@ -172,5 +170,5 @@ def exact_quantiles(
     )
     interp = F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))
     wide = per_q.groupBy(*keys_eff).agg(*[F.max(F.when(F.col("q") == name, interp)).alias(name) for name in probs])
-    out = sizes.join(wide, keys_eff, "left")
+    out = join_small(sizes, wide, keys_eff, "left")
     return out.drop(_ONE) if not keys else out

@@ -21,6 +21,18 @@ _DOC = "_doc"
 _TEXT = "_feature_text"
 
 
+def _single_document(payload: Column) -> Column:
+    """The payload as a variant, NULL unless its whole text is one JSON value.
+
+    The parser ignores text after a complete value.  Wrapped in brackets and
+    in braces, such text breaks at least one of the two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}")))
+    alone = listed.isNotNull() & named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_parse_json(payload))
+
+
 def _error_from_doc(payload: Column, doc: Column) -> tuple[Column, Column]:
     """``(feature_text, error)`` from a payload and its parsed variant ``doc``."""
     shape = F.schema_of_variant(doc)
@@ -51,7 +63,7 @@ def request_error(payload: Column) -> tuple[Column, Column]:
     both parts of many rows, prefer :func:`with_request_parts`, which
     parses each payload once.
     """
-    return _error_from_doc(payload, F.try_parse_json(payload))
+    return _error_from_doc(payload, _single_document(payload))
 
 
 def with_request_parts(requests: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
@@ -61,7 +73,7 @@ def with_request_parts(requests: DataFrame, payload_col: str = "payload", keep:
     keeps the parsed document as one column instead of repeating the JSON
     parse inside every check that refers to it.
     """
-    parsed = requests.select(*keep, F.col(payload_col).alias("_payload"), F.try_parse_json(payload_col).alias(_DOC))
+    parsed = requests.select(*keep, F.col(payload_col).alias("_payload"), _single_document(F.col(payload_col)).alias(_DOC))
     text, error = _error_from_doc(F.col("_payload"), F.col(_DOC))
     return parsed.select(*keep, text.alias(_TEXT), error.alias("error"))
 

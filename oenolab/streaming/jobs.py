@@ -104,10 +104,11 @@ def start_request_volume(spark, source_dir, schema, table_dir, checkpoint_dir, m
     Two queries over the same arrivals: one counts every delivery, the other
     keeps the first delivery of each request id and counts requests and
     invalid ones.  Hours are by ``sent_at``, so late arrivals land in their
-    sending hour.  Read the result with :func:`read_request_volume`.
+    sending hour.  Hours are UTC in any session.  Read the result with :func:`read_request_volume`.
     """
     arrivals = read_arrivals(spark, source_dir, schema, max_files_per_trigger)
-    hour = F.date_trunc("hour", F.col("sent_at")).alias("hour_start")
+    seconds = F.unix_seconds("sent_at")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start")
     deliveries = arrivals.groupBy(hour).agg(F.count(F.lit(1)).alias("n_deliveries"))
     _, error = requests.request_error(F.col("payload"))
     distinct = (

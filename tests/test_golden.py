@@ -211,6 +211,11 @@ EXAMPLE = "7.4;0.7;0;1.9;0.076;11;34;0.9978;3.51;0.56;9.4"
         ('{"feature": "%s"}' % EXAMPLE.replace("0.7", "nan"), False),
         ('{"feature": "%s"}' % EXAMPLE.replace("0.7", "inf"), False),
         ('{"feature": "7.4;0.7;0;1.9', False),
+        ('{"feature": "%s"} xyz' % EXAMPLE, False),
+        ('{"feature": "%s"}{"a' % EXAMPLE, False),
+        ('{"feature": "%s"}, {"a": 1}' % EXAMPLE, False),
+        ('{"feature": "%s"}] xyz' % EXAMPLE, False),
+        ('{"feature": "%s"}} xyz' % EXAMPLE, False),
         (None, False),
     ],
 )

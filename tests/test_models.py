@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from oenolab.operators import forest, stump
 from oenolab.plans import scoring, training
-from oenolab.schema import FEATURES
+from oenolab.schema import FEATURES, LABEL
 from oenolab.sources.tables import SCORE_REQUESTS, UNLABELLED_SAMPLES, WINE_SAMPLES, read_table
 
 
@@ -40,6 +40,13 @@ def test_spark_one_split_tree_agrees_with_exact_search(spark, tables):
     assert best["n_left"] + best["n_right"] == rows.count()
 
 
+def test_forest_does_not_depend_on_how_rows_are_stored(spark, tables):
+    rows = stump.eligible_rows(spark.read.parquet(f"{tables}/wine_samples.parquet")).select(*FEATURES, LABEL)
+    pipeline, _ = forest.forest_pipeline(num_trees=3, max_depth=5)
+    models = [pipeline.fit(forest.spread_for_training(rows.repartition(n))) for n in (4, 16)]
+    assert models[0].stages[-1].toDebugString.split("\n")[1:] == models[1].stages[-1].toDebugString.split("\n")[1:]
+
+
 def test_training_report(trained, spark, tables):
     report = trained.report.collect()[0]
     eligible = training.landed_records(spark, tables).count()

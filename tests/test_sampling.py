@@ -59,6 +59,13 @@ def test_stratified_folds_balance_each_grade(samples):
     assert _bag(again) == Counter(as_bag(rows))
 
 
+def test_folds_keep_rows_without_a_grade(spark):
+    rows = [(i, None if i % 4 == 0 else "Poor") for i in range(100)]
+    folds = sampling.stratified_folds(spark.createDataFrame(rows, "sample_id int, quality string"), 3, 30).collect()
+    assert len(folds) == 100
+    assert sorted(Counter(r["fold"] for r in folds if r["quality"] is None).values()) == [8, 8, 9]
+
+
 def test_random_split_is_disjoint_exhaustive_and_stable(spark, odd_tables):
     split = sampling_jobs.random_split_70_30(spark, odd_tables)
     valid = cleaning.drop_invalid_labels(read_table(spark, odd_tables, WINE_SAMPLES))
