@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from oenolab.llm.inputs import read_documents, stored
 
-#: Kinds in order of precedence, and what each looks like.
+#: Kinds in order of precedence, and what each looks like. Groups repeat possessively: Java's matcher then
+#: loops over them, where it would otherwise call itself for each turn and exhaust its stack on long runs.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Words that may be identifiers of any format: they hold a digit or an at sign.

@@ -177,6 +177,13 @@ def test_identifiers(spark):
     assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() and none.spans == ""
 
 
+def test_identifiers_in_long_runs(spark):
+    # made up for this test: a long table of digits, and an address with very many parts
+    text = f"{'7 ' * 100_000}\nx@{'a.' * 20_000}b"
+    row = find_identifiers(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert (row.n_card, row.n_email, row.spans) == (0, 1, f"email:200001:{len(text)}")
+
+
 def test_quality_scores_tell_kinds_of_text_apart(spark):
     good = [(i, prose(i, 80)) for i in range(60)]
     bad = [(i + 100, "!!! ".join(prose(i, 80).upper().split(" "))) for i in range(60)]
