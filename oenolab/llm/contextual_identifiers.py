@@ -36,8 +36,10 @@ def _found(texts: DataFrame, pattern: str) -> DataFrame:
     rows = texts.select("row", F.posexplode(parts).alias("n", "x")).where("x.value IS NOT NULL")
     before = F.lower(F.regexp_extract("x.gap", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
     rows = rows.select("row", "n", "x.value", F.length("x.gap").alias("gap"), before.alias("before"))
-    end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("row").orderBy("n"))
-    return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
+    line = Window.partitionBy("row").orderBy("n")
+    copies = F.count_if(F.col("n") == 0).over(line)  # of a repeated row, whose lengths add up
+    end = (F.sum(F.col("gap") + F.length("value")).over(line) / copies).cast("bigint")
+    return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).distinct()
 
 
 def _valid(kind: str) -> Column:

@@ -184,6 +184,13 @@ def test_identifiers_in_long_runs(spark):
     assert (row.n_card, row.n_email, row.spans) == (0, 1, f"email:200001:{len(text)}")
 
 
+def test_identifiers_of_repeated_rows(spark):
+    # made up for this test
+    text = "write to a.b@mail.example.com or c.d@mail.example.com from 10.0.0.255"
+    once, *rows = (find_identifiers(spark.createDataFrame([(1, text)] * n, "doc_id bigint, text string")).collect() for n in (1, 3))
+    assert once[0].n_email == 2 and rows == [once * 3]
+
+
 def test_quality_scores_tell_kinds_of_text_apart(spark):
     good = [(i, prose(i, 80)) for i in range(60)]
     bad = [(i + 100, "!!! ".join(prose(i, 80).upper().split(" "))) for i in range(60)]
