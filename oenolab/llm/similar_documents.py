@@ -143,6 +143,7 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 count = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
                 token, text = np.concatenate(tokens), np.repeat(owner, count)
                 place = np.arange(len(token)) - np.repeat(np.cumsum(count) - count, count)
+                token ^= np.uint64(1 << 63)  # as signed numbers, tokens keep the order of their places
                 yield _table([token.view(np.int64), found.keys[text], size[text], place], PREFIXES)
 
     return docs.select("text").mapInArrow(run, PREFIXES)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from oenolab.llm import exact_duplicates, fuzzy_lines, token_counts, token_files
+from oenolab.llm import exact_duplicates, fuzzy_lines, similar_documents, token_counts, token_files
 from oenolab.llm.components import connected_components
 from oenolab.llm.contextual_identifiers import find_identifiers
 from oenolab.llm.decontamination import find_passages
@@ -138,6 +138,16 @@ def test_similar_documents(docs):
     assert found[5] == (196, 5) and found[6] == (196, 5) and found[8][1] == 5 and found[7][1] == 7
 
 
+def test_pairs_of_common_and_rarer_passages_are_compared(spark):
+    """The rarer runs come first in both texts, and only there do their places allow the pair."""
+    common, rarer = prose(20, 86), prose(21, 18)
+    docs = spark.createDataFrame([(i, f"{common} {x} {rarer}") for i, x in enumerate(["one", "two"])], "doc_id bigint, text string")
+    frequent = similar_documents.shingle_sets(pa.array([common])).members
+    shared = similar_documents._shared(similar_documents._prefixes(docs, frequent))
+    apart = spark.createDataFrame([], "node bigint, component bigint")
+    assert similar_documents._remaining_pairs(shared, apart).count() == 1
+
+
 def test_passages(spark, docs):
     items = [(1, " ".join(BASE[50:65]).upper()), (2, "TWO, words"), (3, None), (4, "?!"), (1, "absent word")]
     rows = {x.doc_id: x for x in find_passages(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()}
