@@ -172,6 +172,20 @@ def test_similar_lines(spark):
     assert {x.doc_id for x in found if x.text} == {0, 100, 101}
 
 
+def test_lines_at_the_edit_limit(spark):
+    """Every fifth word is replaced, dropped or preceded by a new one, in lines of all lengths."""
+    rows, want = [], {}
+    for i, n in enumerate([5, 7, 10, 14, 15, 19, 20, 30, 50, 100, 200] * 3):
+        words = prose(1000 + i, n).split(" ")
+        limit = (n + (n // 5 if i // 11 == 2 else 0)) // 5  # insertions make the other line the longer one
+        at = {5 * j + 2 for j in range(min(limit, n // 5))}
+        change = [lambda w: ["new"], lambda w: [], lambda w: ["new", w]][i // 11]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(y for j, w in enumerate(words) for y in (change(w) if j in at else [w])))]
+        want |= {2 * i: 0, 2 * i + 1: 1}
+    found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {x.doc_id: x.n_dropped for x in found} == want
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 30), (50, 50)], "a bigint, b bigint")
     found = dict(map(tuple, connected_components(links).collect()))
