@@ -16,10 +16,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from oenolab.sources.tables import read_table
 
-#: Elements that never hold the article's text.
-SKIPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
-)
+#: Elements whose text is never read.
+UNREAD = frozenset("script style noscript template head title button select textarea iframe object svg canvas".split())
+#: Elements that stand around an article.
+SURROUNDING = frozenset("nav footer aside form dialog menu".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that flow inside a line of text. All others begin and end a block.
@@ -29,28 +29,43 @@ INLINE = frozenset(
 #: Elements that the start of another one of their kind, or of a block in a paragraph, ends.
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LIST_EDGES = frozenset("ul ol dl table article section div main body".split())
-#: First or last parts of class names, ids and roles that mark everything around an article.
+#: Class names, ids and roles that mark everything around an article, also as the last part of a longer name.
 AROUND = frozenset(
     "ad ads advert advertisement adverts sponsored sponsor promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar footer"
     " cookie cookies consent notice alert popup modal newsletter subscribe signup login search share sharing social related recommended"
     " comment comments reply replies respond disqus complementary contentinfo toolbar pagination".split()
 )
+#: What may follow such a name, as in ``comment-list``.
+HOLDERS = frozenset("area bar block box button buttons container form group icons inner item items left link links list menu outer posts right section slot top unit widget wrap wrapper".split())
+#: Words that turn a name's meaning, as in ``no-sidebar``.
+TURNING = frozenset("has have no non not with without".split())
 ARTICLE = frozenset(["article", "main"])
 
 
 class Block:
     """A block element: its texts and blocks in page order, and what its whole subtree holds."""
 
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "unread", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Block | None, skipped: bool):
-        self.tag, self.parent, self.parts, self.skipped = tag, parent, [], skipped
+    def __init__(self, tag: str, parent: Block | None, unread: bool, skipped: bool):
+        self.tag, self.parent, self.parts, self.unread, self.skipped = tag, parent, [], unread, skipped
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
+def _unread(tag: str, attrs: list) -> bool:
+    return tag in UNREAD or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+
+def _names_surroundings(name: str) -> bool:
+    parts = name.strip("-0123456789").split("-")
+    if TURNING.intersection(parts):
+        return False
+    return parts[-1] in AROUND or parts[0] in AROUND and HOLDERS.issuperset(parts[1:])
+
+
 def _marks_surroundings(tag: str, attrs: list, parent: Block) -> bool:
-    if tag in SKIPPED:
+    if tag in SURROUNDING:
         return True
     if tag == "header":  # a page's own; an article's holds its headline
         while parent and parent.tag not in ARTICLE:
@@ -58,15 +73,8 @@ def _marks_surroundings(tag: str, attrs: list, parent: Block) -> bool:
         return parent is None
     if tag in ("html", "body", "main"):
         return False
-    for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and value:
-            for word in value.lower().replace("_", "-").split():
-                parts = word.strip("-0123456789").split("-")
-                if parts[0] in AROUND or parts[-1] in AROUND:
-                    return True
-    return False
+    names = (value.lower().replace("_", "-").split() for name, value in attrs if name in ("class", "id", "role") and value)
+    return any(_names_surroundings(x) for value in names for x in value)
 
 
 class PageParser(HTMLParser):
@@ -74,7 +82,7 @@ class PageParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.top = self.now = Block("html", None, False)
+        self.top = self.now = Block("html", None, False, False)
         self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -83,7 +91,7 @@ class PageParser(HTMLParser):
         if tag == "a":
             self.links += 1
             now.link_tags += 1
-        if tag in INLINE and not (attrs and _marks_surroundings(tag, attrs, now)):
+        if tag in INLINE and not (attrs and (_unread(tag, attrs) or _marks_surroundings(tag, attrs, now))):
             return
         if tag in VOID:
             now.parts.append(" ")
@@ -91,7 +99,7 @@ class PageParser(HTMLParser):
         if tag not in INLINE:
             self.links = 0
             self._imply_ends(tag)
-        block = Block(tag, self.now, self.now.skipped or _marks_surroundings(tag, attrs, self.now))
+        block = Block(tag, self.now, self.now.unread or _unread(tag, attrs), _marks_surroundings(tag, attrs, self.now))
         self.now.parts.append(block)
         self.now = block
 
@@ -118,7 +126,7 @@ class PageParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         now = self.now
-        if now.skipped:
+        if now.unread:
             return
         now.parts.append(data)
         size = len(data) - data.count(" ")
@@ -127,12 +135,35 @@ class PageParser(HTMLParser):
             now.link_chars += size
 
 
+def _inside(block: Block | None, outer: Block) -> bool:
+    while block and block is not outer:
+        block = block.parent
+    return block is outer
+
+
+def _keep_main_wrappers(top: Block) -> None:
+    """Keeps blocks that are marked as surroundings but hold most of the page's running text.
+
+    If the page has an article elsewhere, such a block is long, like many comments, but no wrapper.
+    """
+    blocks = [top]
+    for block in blocks:
+        blocks += [x for x in block.parts if isinstance(x, Block) and not x.unread]
+    running = {x: x.chars - x.link_chars for x in blocks}
+    for block in reversed(blocks[1:]):
+        running[block.parent] += running[block]
+    for block in blocks:
+        if block.skipped and 2 * running[block] > running[top]:
+            articles = (x for x in blocks if x.tag in ARTICLE and running[x])
+            block.skipped = any(not _inside(x, block) and not _inside(block, x) for x in articles)
+
+
 def _measure(top: Block) -> list[Block]:
     """Sums up each subtree and gives each block its density; all kept blocks, parents before children."""
     blocks, stack = [], [top]
     while stack:
         block = stack.pop()
-        if not block.skipped:
+        if not (block.skipped or block.unread):
             blocks.append(block)
             stack += [x for x in reversed(block.parts) if isinstance(x, Block)]
     for block in reversed(blocks[1:]):
@@ -151,13 +182,14 @@ def _measure(top: Block) -> list[Block]:
     return blocks
 
 
-def _text(block: Block, out: list[str]) -> None:
+def _text(block: Block, out: list[str], least: float = 0.0) -> None:
+    """Adds the block's text, without lists of links that are less dense than ``least``."""
     stack: list = [block]
     while stack:
         x = stack.pop()
         if isinstance(x, str):
             out.append(x)
-        elif not x.skipped:
+        elif not (x.skipped or x.unread or x.density < least and 2 * x.link_chars > x.chars):
             edge = [] if x.tag in INLINE else [" "]
             stack += [*edge, *reversed(x.parts), *edge]
 
@@ -167,6 +199,7 @@ def main_text(html: str) -> str:
     parser = PageParser()
     parser.feed(html)
     parser.close()
+    _keep_main_wrappers(parser.top)
     blocks = _measure(parser.top)
     best = max(blocks, key=lambda x: max(x.total, x.density))
     around = best

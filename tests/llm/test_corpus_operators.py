@@ -237,6 +237,19 @@ def test_main_text(spark):
     assert [(x.text, x.n_chars) for x in rows] == [("", 0), ("", 0), ("x", 1)]
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "with-comments", "ad-free", "sidebar-wrapper", "comments"])
+def test_wrappers_named_like_surroundings_keep_their_article(name):
+    text, more = prose(30, 60), prose(31, 60)
+    around = f"<div class=menu><a href=1>One</a></div><div class='comment-list'><p>{prose(32, 9)}</p></div>"
+    assert main_text(f"<body>{around}<div class='{name}'><p>{text}</p><p>{more}</p></div></body>") == f"{text} {more}"
+    assert main_text(f"<body>{around}<article class='{name}'><p>{text}</p></article></body>") == text
+
+
+def test_long_comments_are_no_article():
+    text = prose(33, 40)
+    assert main_text(f"<article><p>{text}</p></article><div id=comments><p>{prose(34, 300)}</p></div>") == text
+
+
 def test_empty_table(spark, docs, tokenizers):
     none = docs.limit(0)
     assert group_similar(none).count() == fuzzy_lines.drop_repeated_lines(none).count() == find_identifiers(none).count() == 0
