@@ -202,30 +202,27 @@ def main_text(html: str) -> str:
     _keep_main_wrappers(parser.top)
     blocks = _measure(parser.top)
     best = max(blocks, key=lambda x: max(x.total, x.density))
-    around = best
-    while around and around.tag not in ARTICLE:
-        around = around.parent
-    out: list[str] = []
-    if around:  # the page says itself where the article begins and ends
-        _text(around, out)
-        return " ".join("".join(out).split())
     least, block = best.density, best
     while block.parent:
         least, block = min(least, block.density), block.parent
-    most = {}
-    for block in reversed(blocks):  # the largest sum within each subtree
+    most, holds = {}, set()
+    for block in reversed(blocks):  # the largest sum within each subtree, and what lies around articles
         most[block] = max(most.get(block, 0.0), block.total, block.density)
         if block.parent:
             most[block.parent] = max(most.get(block.parent, 0.0), most[block])
+            if block.chars and (block.tag in ARTICLE or block in holds):
+                holds.add(block.parent)
+    out: list[str] = []
     stack = [parser.top]
     while stack:
         block = stack.pop()
-        if block.skipped or not block.chars or block.parent and block.density < least:
+        if not block.chars or block.parent and block.density < least:
             continue
-        if max(block.total, block.density) >= most[block]:
-            _text(block, out)
+        # an article that is dense enough ends where its element does, and what holds articles is no article itself
+        if block.tag == "article" or block not in holds and (block.tag == "main" or max(block.total, block.density) >= most[block]):
+            _text(block, out, 0.0 if block.tag == "article" else least)
         else:
-            stack += [x for x in reversed(block.parts) if isinstance(x, Block)]
+            stack += [x for x in reversed(block.parts) if isinstance(x, Block) and x in most]
     return " ".join("".join(out).split())
 
 

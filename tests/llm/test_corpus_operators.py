@@ -250,6 +250,18 @@ def test_long_comments_are_no_article():
     assert main_text(f"<article><p>{text}</p></article><div id=comments><p>{prose(34, 300)}</p></div>") == text
 
 
+def test_articles_of_several_elements():
+    a, b, c = (prose(i, 60) for i in (40, 41, 42))
+    menu = "<ul>" + "<li><a href=1>One</a>" * 9 + "</ul>"
+    for page in (
+        f"<div><p>{a}</p><p>{b}</p></div><div><p>{c}</p></div>",
+        f"<article><p>{a}</p></article><article><p>{b}</p><p>{c}</p></article>",
+        f"<main><article><p>{a}</p></article><p>{b}</p><article><p>{c}</p></article></main>",
+        f"<article><p>{a}</p><article><p>{b}</p></article><p>{c}</p></article>",
+    ):
+        assert main_text(f"<body>{menu}{page}{menu}</body>") == f"{a} {b} {c}"
+
+
 def test_empty_table(spark, docs, tokenizers):
     none = docs.limit(0)
     assert group_similar(none).count() == fuzzy_lines.drop_repeated_lines(none).count() == find_identifiers(none).count() == 0
