@@ -145,10 +145,14 @@ def _holders(docs: DataFrame, known: np.ndarray | None) -> DataFrame:
         for batch in batches:
             for at, texts in slices(batch.column("text"), SLICE_BYTES):
                 words, parts = _words(*text_bytes(texts)), batch.column("part").slice(at, len(texts)).to_numpy()
+                every = np.stack([words.whole, *words.beginnings], axis=1)
+                if shared.value is not None:
+                    near = np.minimum(np.searchsorted(shared.value, every), len(shared.value) - 1)
+                    every = np.where(shared.value[near] == every, every, 0)
                 held = [[], []]
                 for i, (a, z) in enumerate(zip([0, *words.ends[:-1]], words.ends, strict=True)):
-                    own = np.unique(np.concatenate([x[a:z] for x in (words.whole, *words.beginnings)]))
-                    held[parts[i]].append(own if shared.value is None else own[np.isin(own, shared.value)])
+                    own = np.unique(every[a:z])
+                    held[parts[i]].append(own[own > 0])
                 for part, own in enumerate(held):
                     if own:
                         hashes, n = np.unique(np.concatenate(own), return_counts=True)
@@ -171,7 +175,7 @@ def learn_lexicons(rows: DataFrame) -> list[Lexicon]:
     """Three lexicons from ``rows`` (``text``, ``label``, ``part`` 0 or 1): of part 0, of part 1, and of both."""
     toxic = _holders(rows.where("label = 1"), None).where(f"n >= {SUPPORT // 2}").toArrow()  # words of at most FIT_ROWS texts
     known = np.unique(toxic["hash"].to_numpy())
-    others = _holders(rows.where("label = 0"), known.view(np.uint64)).toArrow()
+    others = _holders(rows.where("label = 0"), np.sort(known.view(np.uint64))).toArrow()
     counts = np.zeros((2, 2, len(known)))
     for label, found in enumerate((others, toxic)):
         counts[label, found["part"].to_numpy(), np.searchsorted(known, found["hash"].to_numpy())] = found["n"].to_numpy()
@@ -240,10 +244,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel | No
     features = features.select(_COLUMNS["features"], F.col("label").cast("double"), "turn", weight.alias("weight"))
     features = stored(features.coalesce(1).sortWithinPartitions("turn"), "toxicity-features")
     kept = F.pmod(F.shiftright("turn", 8), F.lit(4)) == 0
-    trees = GBTClassifier(
-        featuresCol=_COLUMNS["features"], labelCol="label", weightCol="weight", rawPredictionCol=_COLUMNS["raw"],
-        maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, seed=1,
-    ).setProbabilityCol(_COLUMNS["probability"]).setPredictionCol(_COLUMNS["prediction"])
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, seed=1)
+    trees = trees.setFeaturesCol(_COLUMNS["features"]).setPredictionCol(_COLUMNS["prediction"])
+    trees = trees.setRawPredictionCol(_COLUMNS["raw"]).setProbabilityCol(_COLUMNS["probability"])
     fitted = trees.fit(features.where(~kept).withColumn(_COLUMNS["features"], array_to_vector(_COLUMNS["features"])))
     steps = IsotonicRegression(featuresCol=_COLUMNS["margin"], labelCol="label", weightCol="weight", predictionCol="score")
     return ToxicityModel(lexicon, fitted, steps.fit(_margins(features.where(kept), fitted)))
