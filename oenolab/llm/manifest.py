@@ -22,7 +22,7 @@ RUN, LEVELS = 8, 4
 BLOCK = RUN**LEVELS
 DIGEST = 32
 
-SEGMENT = "tree string, block bigint, leaves bigint, nodes binary"
+SEGMENT = "tree string, block bigint, size bigint, leaves bigint, nodes binary"
 STEPS = "array<struct<place:int,siblings:binary>>"
 PROOF = "leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
 
@@ -94,7 +94,7 @@ def fold(node: bytes, steps: list[dict]) -> bytes:
 
 
 def _numbered(rows: DataFrame, order: list[str], path: str) -> DataFrame:
-    """``rows``, written to ``path``, with their ``place`` in their ``tree`` by ``order``, from 0.
+    """``rows``, written to ``path``, with their ``place`` in their ``tree`` by ``order``, from 0, and its ``size``.
 
     Rows are sorted in ranges. Only the number of rows of each range and tree is summed up in one place.
     """
@@ -103,13 +103,14 @@ def _numbered(rows: DataFrame, order: list[str], path: str) -> DataFrame:
     rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("turn", F.monotonically_increasing_id()).write.parquet(path)
     found = spark.read.parquet(path).withColumn("range", F.shiftright("turn", 33))
     ranges = found.groupBy("tree", "range").agg(F.min("turn").alias("first"), F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("tree").orderBy("range")) - F.col("n")
-    ranges = ranges.select("tree", "range", (before - F.col("first")).alias("shift"))
+    tree = Window.partitionBy("tree")
+    before = F.sum("n").over(tree.orderBy("range")) - F.col("n")
+    ranges = ranges.select("tree", "range", (before - F.col("first")).alias("shift"), F.sum("n").over(tree).alias("size"))
     return found.join(ranges, ["tree", "range"]).withColumn("place", F.col("turn") + F.col("shift")).drop("turn", "shift", "range")
 
 
 def _grow(leaves: DataFrame, folder: str) -> tuple[list[str], DataFrame]:
-    """Writes the logs of all trees over ``leaves`` (``tree``, ``place``, ``digest``), tier by tier.
+    """Writes the logs of all trees over ``leaves`` (``tree``, ``size``, ``place``, ``digest``), tier by tier.
 
     Returns the tiers' paths from the leaves up, and the ``digest`` of each tree's root.
     """
@@ -118,19 +119,21 @@ def _grow(leaves: DataFrame, folder: str) -> tuple[list[str], DataFrame]:
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
         digests, first = rows.column("digest").to_pylist(), rows.slice(0, 1).to_pylist()[0]
-        height = LEVELS if first["n"] > BLOCK else height_of(len(digests))
-        record = {"tree": first["tree"], "block": first["block"], "leaves": len(digests), "nodes": completion_log(digests, height)}
-        return pa.Table.from_pylist([record], pa.schema([("tree", pa.string()), ("block", pa.int64()), ("leaves", pa.int64()), ("nodes", pa.binary())]))
+        height = LEVELS if first["size"] > BLOCK else height_of(len(digests))
+        names = ["tree", "block", "size"]
+        record = {x: first[x] for x in names} | {"leaves": len(digests), "nodes": completion_log(digests, height)}
+        numbers = [(x, pa.int64()) for x in ("block", "size", "leaves")]
+        return pa.Table.from_pylist([record], pa.schema([("tree", pa.string()), *numbers, ("nodes", pa.binary())]))
 
     while True:
-        sizes = leaves.groupBy("tree").agg(F.count("*").alias("n"))
-        rows = leaves.join(sizes, "tree").select("tree", F.expr(f"place div {BLOCK}").alias("block"), "place", "digest", "n")
+        rows = leaves.select("tree", F.expr(f"place div {BLOCK}").alias("block"), "size", "place", "digest")
         tiers.append(f"{folder}-{len(tiers)}")
         rows.groupBy("tree", "block").applyInArrow(build, SEGMENT).write.parquet(tiers[-1])
         segments = spark.read.schema(SEGMENT).parquet(tiers[-1])
-        leaves = segments.select("tree", F.col("block").alias("place"), F.substring("nodes", -DIGEST, DIGEST).alias("digest"))
+        size = F.expr(f"(size + {BLOCK - 1}) div {BLOCK}").alias("size")
+        leaves = segments.select("tree", F.col("block").alias("place"), size, F.substring("nodes", -DIGEST, DIGEST).alias("digest"))
         if leaves.where("place > 0").isEmpty():
-            return tiers, leaves.drop("place")
+            return tiers, leaves.select("tree", "digest")
 
 
 @dataclass(frozen=True)
@@ -153,38 +156,44 @@ def write_manifest(docs: DataFrame, folder: str) -> Manifest:
     tree = F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))  # NULL apart from the empty string, and first
     leaves = docs.select(tree.alias("tree"), "doc_id", leaf_digest().alias("digest"))
     leaves = _numbered(leaves, ["doc_id", "digest"], f"{folder}/leaves")
-    language_tiers, roots = _grow(leaves.select("tree", "place", "digest"), f"{folder}/language-log")
+    language_tiers, roots = _grow(leaves, f"{folder}/language-log")
     leaves.select("doc_id", "digest", "tree", "place").write.parquet(f"{folder}/addresses")
     roots = roots.select(F.lit("corpus").alias("tree"), F.col("tree").alias("language"), "digest")
     roots = _numbered(roots, ["language"], f"{folder}/roots")
-    corpus_tiers, _ = _grow(roots.select("tree", "place", "digest"), f"{folder}/corpus-log")
+    corpus_tiers, _ = _grow(roots, f"{folder}/corpus-log")
     roots.select("language", "place", "digest").write.parquet(f"{folder}/languages")
     return Manifest(f"{folder}/addresses", f"{folder}/languages", language_tiers, corpus_tiers)
 
 
+#: Steps above a leaf or segment, the root of its language, and how many of the steps lie above that root.
+ABOVE = f"above {STEPS}, subroot binary, joined int"
+
+
 def _steps_down(segments: DataFrame) -> DataFrame:
-    """The steps from each leaf of ``segments`` to the root, given the steps ``above`` each segment."""
-    schema = pa.schema([("tree", pa.string()), ("place", pa.int64()), ("above", pa.list_(pa.struct([("place", pa.int32()), ("siblings", pa.binary())])))])
+    """The steps from each leaf of ``segments`` to the root, given those above each segment (``ABOVE``)."""
+    steps = pa.list_(pa.struct([("place", pa.int32()), ("siblings", pa.binary())]))
+    schema = pa.schema([("tree", pa.string()), ("place", pa.int64()), ("above", steps), ("subroot", pa.binary()), ("joined", pa.int32())])
 
     def run(batches):
         for batch in batches:
             for x in batch.to_pylist():
+                same = {name: x[name] for name in ("tree", "subroot", "joined")}
                 rows = [
-                    {"tree": x["tree"], "place": x["block"] * BLOCK + leaf, "above": siblings(x["nodes"], leaf, x["leaves"]) + x["above"]}
+                    same | {"place": x["block"] * BLOCK + leaf, "above": siblings(x["nodes"], leaf, x["leaves"]) + x["above"]}
                     for leaf in range(x["leaves"])
                 ]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return segments.mapInArrow(run, f"tree string, place bigint, above {STEPS}")
+    return segments.mapInArrow(run, f"tree string, place bigint, {ABOVE}")
 
 
-def _with_steps_above(spark: SparkSession, tiers: list[str], top: DataFrame) -> DataFrame:
-    """The segments of the lowest of ``tiers``, with the steps ``above`` each. ``top`` has those above each tree."""
-    above = top.withColumn("place", F.lit(0).cast("bigint"))
+def _with_steps_above(tiers: list[str], above: DataFrame) -> DataFrame:
+    """The segments of the lowest of ``tiers`` with the steps above each, given the steps ``above`` each tree."""
+    above = above.withColumn("place", F.lit(0).cast("bigint"))
     for path in reversed(tiers):
-        segments = spark.read.schema(SEGMENT).parquet(path)
+        segments = above.sparkSession.read.schema(SEGMENT).parquet(path)
         segments = segments.join(above.withColumnRenamed("place", "block"), ["tree", "block"])
-        above = _steps_down(segments) if path != tiers[0] else None
+        above = _steps_down(segments)
     return segments
 
 
@@ -206,11 +215,10 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
         now["doc_id"], now["digest"].alias("now"), "tree", F.expr(f"place div {BLOCK}").alias("block"), F.expr(f"place % {BLOCK}").alias("leaf")
     )
 
-    none = F.expr("array()").cast(STEPS)
-    corpus = _with_steps_above(spark, manifest.corpus_tiers, spark.createDataFrame([("corpus",)], "tree string").withColumn("above", none))
-    languages = spark.read.parquet(manifest.languages).withColumnRenamed("digest", "subroot")
-    top = _steps_down(corpus).select("place", "above").join(languages, "place").select(F.col("language").alias("tree"), "above", "subroot")
-    segments = _with_steps_above(spark, manifest.language_tiers, top.drop("subroot")).join(top.select("tree", "subroot"), "tree")
+    corpus = _with_steps_above(manifest.corpus_tiers, spark.createDataFrame([("corpus", [], None, 0)], f"tree string, {ABOVE}"))
+    languages = spark.read.parquet(manifest.languages).select("place", F.col("language").alias("tree"), F.col("digest").alias("subroot"))
+    above = _steps_down(corpus).select("place", "above", F.size("above").alias("joined")).join(languages, "place").drop("place")
+    segments = _with_steps_above(manifest.language_tiers, above)
 
     names = ["doc_id", *(x.split()[0] for x in PROOF.split(", "))]
     schema = pa.schema([(x, pa.bool_() if x == "verified" else pa.string()) for x in names]).set(0, pa.field("doc_id", pa.int64()))
@@ -230,6 +238,5 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
             out.append(dict(zip(names, [row["doc_id"], leaf.hex(), log[0]["subroot"].hex(), root.hex(), proof.hex(), folded.hex(), folded == root], strict=True)))
         return pa.Table.from_pylist(out, schema)
 
-    joined = top.select("tree", F.size("above").alias("joined"))  # steps from the language's root up
-    logs = segments.join(joined, "tree").groupBy("tree", "block")
-    return logs.cogroup(claims.groupBy("tree", "block")).applyInArrow(prove, f"doc_id bigint, {PROOF}")
+    # both sides are dealt by tree and block, so a large language is spread over its blocks
+    return segments.groupBy("tree", "block").cogroup(claims.groupBy("tree", "block")).applyInArrow(prove, f"doc_id bigint, {PROOF}")
