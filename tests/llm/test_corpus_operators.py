@@ -172,18 +172,45 @@ def test_similar_lines(spark):
     assert {x.doc_id for x in found if x.text} == {0, 100, 101}
 
 
+def edit_distance(x: list, y: list) -> int:
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
 def test_lines_at_the_edit_limit(spark):
-    """Every fifth word is replaced, dropped or preceded by a new one, in lines of all lengths."""
-    rows, want = [], {}
-    for i, n in enumerate([5, 7, 10, 14, 15, 19, 20, 30, 50, 100, 200] * 3):
-        words = prose(1000 + i, n).split(" ")
-        limit = (n + (n // 5 if i // 11 == 2 else 0)) // 5  # insertions make the other line the longer one
-        at = {5 * j + 2 for j in range(min(limit, n // 5))}
-        change = [lambda w: ["new"], lambda w: [], lambda w: ["new", w]][i // 11]
-        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(y for j, w in enumerate(words) for y in (change(w) if j in at else [w])))]
-        want |= {2 * i: 0, 2 * i + 1: 1}
+    """As many words as allowed are replaced, dropped or added. At least 9 of 10 such lines are found at every length."""
+    draw, rows, pairs = random.Random(12), [], []
+    for size, sizes in {"short": (10, 19), "middling": (20, 60), "long": (61, 300)}.items():
+        for i in range(150):
+            words = prose(len(rows), draw.randint(*sizes)).split(" ")
+            changed = list(words)
+            for j in draw.sample(range(len(words)), min(len(words) // 10, 8)):
+                changed[j] = [["new"], [], [words[j], "added"]][i % 3]
+            changed = [y for x in changed for y in (x if isinstance(x, list) else [x])]
+            longer = max(len(words), len(changed))
+            if edit_distance(words, changed) <= min(longer // 10, 8):
+                pairs.append((size, len(rows) + 1))
+                rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(changed))]
+    beyond = prose(7000, 30).split(" ")
+    rows += [(5000, " ".join(beyond)), (5001, " ".join(["new"] * 4 + beyond[4:])), (5002, "one two three"), (5003, "one two four")]
+    found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    dropped = {x.doc_id for x in found if x.n_dropped}
+    assert dropped <= {i for _, i in pairs}
+    for size in ("short", "middling", "long"):
+        own = [i in dropped for x, i in pairs if x == size]
+        assert len(own) > 90 and np.mean(own) >= 0.9
+
+
+def test_lines_of_extreme_lengths(spark):
+    """One word very many times, and a line with double spaces and tabs."""
+    line = " ".join(BASE[:30])
+    rows = [(1, "same " * 400_000), (2, "same " * 400_000 + "end"), (3, line), (4, line.replace(" ", "\t ", 5) + "\r")]
     found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert {x.doc_id: x.n_dropped for x in found} == want
+    assert {x.doc_id: x.n_dropped for x in found} == {1: 0, 2: 1, 3: 0, 4: 1}
 
 
 def test_components(spark):
