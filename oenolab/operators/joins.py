@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import UserDefinedType
 
+from oenolab.session import checkpointed
+
 # Largest derived table that is still broadcast to every task: rows, and
 # bytes measured as the length of each row written as JSON.
 BROADCAST_ROW_LIMIT = 200_000
@@ -31,14 +32,14 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with a table expected to be small.
 
-    The small side is persisted and measured first.  Only when it holds at
+    The small side is checkpointed and measured first.  Only when it holds at
     most ``max_rows`` rows and about ``max_bytes`` bytes is it broadcast;
     otherwise the join is left to the planner (a shuffled join, re-planned
-    at run time by adaptive execution).  The persisted small side is reused
-    by the join, so its upstream runs once.  Columns named by a list match
+    at run time by adaptive execution).  The join reads the checkpoint, so
+    its upstream runs once and no memory stays taken.  Columns named by a list match
     NULL with NULL, as groups do.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = checkpointed(small)
     rows, size = table_size(small)
     keys = [] if isinstance(on, Column) else on
     right = small.withColumnsRenamed({k: f"_small_{k}" for k in keys}) if keys else small

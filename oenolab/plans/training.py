@@ -5,18 +5,21 @@ fit 10 trees of depth 15 with Gini impurity, report hold-out AUROC and AUPR
 and save the model.  The tuning jobs search tree count and depth: one by
 2-fold cross-validated AUROC on the sample table, one by 3-fold
 grade-stratified accuracy after repairing grade 1 and an exact 80/20 split.
-Each refits the best cell on all training rows.
+Each refits the best cell on all training rows and keeps a report table.
+``train_boosted_trees`` fits boosted trees on the rows of the single fit and
+saves whichever model serves the test rows better.
 """
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +53,16 @@ class TrainingResult:
 
 @dataclass
 class SearchResult:
-    """Per-cell search metrics, the refitted best model and its test reports."""
+    """Per-cell search metrics, the refitted best model and its test report (``REPORT``)."""
 
     cells: DataFrame
     best_model: PipelineModel
     model_path: str | None
-    reports: dict[str, DataFrame] = field(default_factory=dict)
+    report: DataFrame
+
+
+#: One number of a test report. ``class_label`` is 'all' for numbers of the whole test part.
+REPORT = "class_label string, metric string, value double"
 
 
 def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,21 +127,20 @@ def fit_forest_with_holdout(
     return TrainingResult(model, model_path, labels, report)
 
 
-def default_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Where the single-fit model of a table folder is kept, below the shared folder.
-
-    The name is derived from the landed-lines table's path, size and
-    modification time, so a changed table gets a new model.
-    """
-    path = table_path(tables_dir, TASTING_LINES)
+def table_stamp(spark: SparkSession, path: str) -> str:
+    """A short name for a table's present content: its path, size and modification time, hashed."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(hpath)
     status = fs.getFileStatus(hpath)
     stamp = f"{fs.makeQualified(hpath).toString()}|{summary.getLength()}|{status.getModificationTime()}"
-    digest = hashlib.md5(stamp.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/models/forest-{digest}"
+    return hashlib.md5(stamp.encode()).hexdigest()[:16]
+
+
+def default_model_path(spark: SparkSession, tables_dir: str, kind: str = "forest") -> str:
+    """Where the single-fit model of a table folder is kept, below the shared folder. A changed table gets a new model."""
+    return f"{shared_dir(spark).rstrip('/')}/models/{kind}-{table_stamp(spark, table_path(tables_dir, TASTING_LINES))}"
 
 
 def train_forest_job(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> TrainingResult:
@@ -151,7 +157,7 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def saved_forest(spark: SparkSession, tables_dir: str) -> str:
     """Path of the model the training job saves for this table folder, training it if absent."""
     path = default_model_path(spark, tables_dir)
-    if not path_exists(spark, f"{path}/stages"):
+    if not forest.is_saved(spark, path):
         train_forest_job(spark, tables_dir, path)
     return path
 
@@ -181,21 +187,44 @@ def _cells(spark: SparkSession, grid: list[tuple[int, int, int]], metrics: list[
     return spark.createDataFrame(rows, f"cell_no int, num_trees int, max_depth int, {metric_name} double, is_best boolean")
 
 
-def _search(train: DataFrame, grid, evaluator, label_order: str, n_folds: int, seed: int) -> tuple[list[float], PipelineModel]:
-    shared_dir(train.sparkSession)  # the forest checkpoints its node-id cache there
-    pipeline, rf = forest.forest_pipeline(label_order=label_order, seed=seed)
-    maps = [{rf.numTrees: t, rf.maxDepth: d} for _, t, d in grid]
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=maps,
-        evaluator=evaluator,
-        numFolds=n_folds,
-        foldCol="fold",
-        parallelism=SEARCH_PARALLELISM,
-        seed=seed,
-    )
-    fitted = cv.fit(train)
-    return list(fitted.avgMetrics), fitted.bestModel
+def mean_fold_metrics(train: DataFrame, grid: Sequence[tuple], evaluator, label_order: str, n_folds: int, seed: int) -> list[float]:
+    """The evaluator's mean over the folds for each (cell_no, num_trees, max_depth) of ``grid``.
+
+    ``train`` has the column ``fold``. Each fold is scored by a forest fitted on the other folds, grade indices
+    included. ``SEARCH_PARALLELISM`` fits run at once, each in a thread with job properties of its own.
+    """
+    spark = train.sparkSession
+    shared_dir(spark)  # the forest checkpoints its node-id cache there
+
+    def fit_and_test(trees: int, depth: int, fold: int) -> float:
+        pipeline, _ = forest.forest_pipeline(trees, depth, label_order=label_order, seed=seed)
+        fitted = pipeline.fit(train.where(F.col("fold") != fold))
+        return evaluator.evaluate(fitted.transform(train.where(F.col("fold") == fold)))
+
+    with ThreadPoolExecutor(SEARCH_PARALLELISM) as pool:
+        running = [
+            [pool.submit(inheritable_thread_target(spark)(fit_and_test), trees, depth, fold) for fold in range(n_folds)]
+            for _, trees, depth in grid
+        ]
+        return [sum(x.result() for x in cell) / n_folds for cell in running]
+
+
+def _best_cell(grid: Sequence[tuple], metrics: list[float]) -> tuple:
+    """The cell with the highest metric, the first of equals."""
+    return max(zip(metrics, grid, strict=True), key=lambda x: (x[0], -x[1][0]))[1]
+
+
+def _refitted(train: DataFrame, cell: tuple, label_order: str) -> PipelineModel:
+    pipeline, _ = forest.forest_pipeline(cell[1], cell[2], label_order=label_order, seed=forest.DEFAULT_SEED)
+    return pipeline.fit(train)
+
+
+def _report(spark: SparkSession, cell: tuple, test_rows: int, metrics: dict[str, float | None], classes: Sequence = ()) -> DataFrame:
+    """The winning cell, the test metrics, and the per-class numbers of a classification report as one table."""
+    whole = {"num_trees": cell[1], "max_depth": cell[2], "test_rows": test_rows} | metrics
+    rows = [("all", name, None if value is None else float(value)) for name, value in whole.items()]
+    rows += [(x["class_label"], name, float(x[name])) for x in classes for name in ("precision", "recall", "f1", "support")]
+    return spark.createDataFrame(rows, REPORT)
 
 
 def tune_forest_cv_auroc_job(spark: SparkSession, tables_dir: str, grid_name: str = "spark_example", model_path: str | None = None) -> SearchResult:
@@ -209,21 +238,22 @@ def tune_forest_cv_auroc_job(spark: SparkSession, tables_dir: str, grid_name: st
         labelCol=forest.LABEL_INDEX, rawPredictionCol="probability", metricName="areaUnderROC", numBins=0
     )
     try:
-        metrics, best = _search(train, grid, evaluator, "frequencyDesc", 2, forest.DEFAULT_SEED)
+        metrics = mean_fold_metrics(train, grid, evaluator, "frequencyDesc", 2, forest.DEFAULT_SEED)
+        cell = _best_cell(grid, metrics)
+        best = _refitted(train, cell, "frequencyDesc")
     finally:
         train.unpersist()
     path = model_path or f"{shared_dir(spark).rstrip('/')}/models/tuned-cv-auroc"
     forest.save_model(best, path)
-    labels = forest.model_labels(best)
     test = split.where(F.col("split") == "test").drop("split")
-    auroc, aupr = holdout_areas(forest.score(best, test), labels[1])
-    report = spark.createDataFrame([(auroc, aupr)], "area_under_roc double, area_under_pr double")
-    return SearchResult(_cells(spark, grid, metrics, "mean_auroc"), best, path, {"test": report})
+    auroc, aupr = holdout_areas(forest.score(best, test), forest.model_labels(best)[1])
+    report = _report(spark, cell, test.count(), {"area_under_roc": auroc, "area_under_pr": aupr})
+    return SearchResult(_cells(spark, grid, metrics, "mean_auroc"), best, path, report)
 
 
 def tune_forest_cv_auroc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 2-fold AUROC per grid cell, with the best cell marked."""
-    return tune_forest_cv_auroc_job(spark, tables_dir).cells
+    return _run_tuning(spark, tables_dir, "tune_forest_cv_auroc").cells
 
 
 def stratified_search_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,47 +262,123 @@ def stratified_search_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repaired.where(~is_missing_grade(F.col(LABEL)) & all_present(FEATURES))
 
 
+def stratified_test_report(model: PipelineModel, test: DataFrame, cell: tuple) -> DataFrame:
+    """The classification report of a model's predicted grades, with their AUROC and average precision."""
+    spark, labels = test.sparkSession, forest.model_labels(model)
+    scored = forest.score(model, test).select(
+        F.lit(0).alias(_RUN),
+        F.col(LABEL).alias("quality"),
+        "predicted_label",
+        F.coalesce(F.col(LABEL) == F.lit(labels[1]), F.lit(False)).alias("is_positive"),
+        F.when(F.col("prediction") == 1, F.lit(1.0)).otherwise(F.lit(0.0)).alias("hard_score"),
+    )
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        label_sets = spark.createDataFrame([(0, labels)], f"{_RUN} int, labels array<string>")
+        classes = ev.classification_report(ev.confusion_matrix(scored, [_RUN], label_sets), [_RUN]).collect()
+        hard = ev.hard_label_auroc(scored, [_RUN], F.col("hard_score") == 1).first()
+        precision = ev.average_precision(scored, [_RUN], "hard_score").first()
+        metrics = {
+            "accuracy": classes[0]["accuracy"] if classes else None,
+            "hard_label_auroc": hard["hard_label_auroc"] if hard else None,
+            "average_precision": precision["average_precision"] if precision else None,
+        }
+        return _report(spark, cell, scored.count(), metrics, classes)
+    finally:
+        scored.unpersist()
+
+
 def tune_forest_stratified_job(spark: SparkSession, tables_dir: str, grid_name: str = "sklearn_example") -> SearchResult:
     """Grid search by mean accuracy over three grade-stratified folds of an exact 80/20 split."""
-    data = stratified_search_data(spark, tables_dir)
-    split = sampling.exact_split(data, 0.2, EXACT_SPLIT_SEED)
+    data = stratified_search_data(spark, tables_dir).select(*FEATURES, LABEL)
+    split = sampling.exact_split(data, 0.2, EXACT_SPLIT_SEED).persist(StorageLevel.MEMORY_AND_DISK)
     train = sampling.stratified_folds(split.where(F.col("split") == "train").drop("split"), 3, EXACT_SPLIT_SEED)
     train = forest.spread_for_training(train).persist(StorageLevel.MEMORY_AND_DISK)
     grid = _grid(spark, tables_dir, grid_name)
     evaluator = MulticlassClassificationEvaluator(labelCol=forest.LABEL_INDEX, metricName="accuracy")
     try:
-        metrics, best = _search(train, grid, evaluator, "alphabetAsc", 3, forest.DEFAULT_SEED)
+        metrics = mean_fold_metrics(train, grid, evaluator, "alphabetAsc", 3, forest.DEFAULT_SEED)
+        cell = _best_cell(grid, metrics)
+        best = _refitted(train, cell, "alphabetAsc")
+        report = stratified_test_report(best, split.where(F.col("split") == "test").drop("split"), cell)
     finally:
         train.unpersist()
-    labels = forest.model_labels(best)
-    test = split.where(F.col("split") == "test").drop("split")
-    scored = forest.score(best, test).withColumn(_RUN, F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = scored.select(
-            _RUN,
-            F.col(LABEL).alias("quality"),
-            "predicted_label",
-            F.coalesce(F.col(LABEL) == F.lit(labels[1]), F.lit(False)).alias("is_positive"),
-            F.when(F.col("prediction") == 1, F.lit(1.0)).otherwise(F.lit(0.0)).alias("hard_score"),
-            F.col("prediction"),
-        )
-        label_sets = spark.createDataFrame([(0, labels)], f"{_RUN} int, labels array<string>")
-        report = ev.classification_report(ev.confusion_matrix(rows, [_RUN], label_sets), [_RUN]).drop(_RUN)
-        hard = ev.hard_label_auroc(rows, [_RUN], F.col("prediction") == 1)
-        ap = ev.average_precision(rows, [_RUN], "hard_score", name="average_precision")
-        summary = hard.join(ap, _RUN).drop(_RUN)
-        reports = {"classification_report": spark.createDataFrame(report.collect(), report.schema),
-                   "summary": spark.createDataFrame(summary.collect(), summary.schema)}
-    finally:
-        scored.unpersist()
-    return SearchResult(_cells(spark, grid, metrics, "mean_accuracy"), best, None, reports)
+        split.unpersist()
+    return SearchResult(_cells(spark, grid, metrics, "mean_accuracy"), best, None, report)
 
 
 def tune_forest_stratified_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 3-fold stratified accuracy per cell of the example grid."""
-    return tune_forest_stratified_job(spark, tables_dir, "sklearn_example").cells
+    return _run_tuning(spark, tables_dir, "tune_forest_stratified_accuracy").cells
 
 
 def tune_forest_notebook_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stratified-accuracy search over the notebook's fixed grid."""
-    return tune_forest_stratified_job(spark, tables_dir, "notebook_fixed").cells
+    return _run_tuning(spark, tables_dir, "tune_forest_notebook_grid").cells
+
+
+TUNING_JOBS = {
+    "tune_forest_cv_auroc": tune_forest_cv_auroc_job,
+    "tune_forest_stratified_accuracy": lambda spark, tables_dir: tune_forest_stratified_job(spark, tables_dir, "sklearn_example"),
+    "tune_forest_notebook_grid": lambda spark, tables_dir: tune_forest_stratified_job(spark, tables_dir, "notebook_fixed"),
+}
+
+
+def _report_path(spark: SparkSession, tables_dir: str, job: str) -> str:
+    stamps = "-".join(table_stamp(spark, table_path(tables_dir, x)) for x in (WINE_SAMPLES, SEARCH_GRIDS))
+    return f"{shared_dir(spark).rstrip('/')}/tuning-reports/{job}-{stamps}"
+
+
+def _run_tuning(spark: SparkSession, tables_dir: str, job: str) -> SearchResult:
+    """Runs a tuning job and keeps its report as a table below the shared folder."""
+    result = TUNING_JOBS[job](spark, tables_dir)
+    result.report.coalesce(1).write.mode("overwrite").parquet(_report_path(spark, tables_dir, job))
+    return result
+
+
+def tuning_test_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each tuning job reports: the winning trees and depth, and the refitted forest's test metrics.
+
+    Reports that the jobs have kept for the present tables are read; missing ones are made by running their job.
+    """
+    reports = []
+    for job in TUNING_JOBS:
+        path = _report_path(spark, tables_dir, job)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            _run_tuning(spark, tables_dir, job)
+        reports.append(spark.read.schema(REPORT).parquet(path).select(F.lit(job).alias("tuning_job"), "*"))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
+def fit_better_model(records: DataFrame, key: str, model_path: str) -> DataFrame:
+    """Fits the forest and boosted trees on the same training rows, saves the one with the higher AUROC, and reports both.
+
+    The parts are those of :func:`fit_forest_with_holdout`. The forest is saved when both are equal, and when the test
+    part lacks a grade, which leaves the areas NULL.
+    """
+    spark = records.sparkSession
+    shared_dir(spark)
+    split = sampling.random_split(records, TRAIN_FRACTION, SPLIT_SEED, key=key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = forest.spread_for_training(split.where(F.col("split") == "train").drop("split"))
+        test = split.where(F.col("split") == "test").drop("split")
+        sizes = train.count(), test.count()
+        pipelines = {"forest": forest.forest_pipeline()[0], "boosted_trees": forest.boosted_pipeline()}
+        models = {name: x.fit(train) for name, x in pipelines.items()}
+        positive = forest.model_labels(models["forest"])[1]
+        areas = {name: holdout_areas(forest.score(x, test), positive) for name, x in models.items()}
+    finally:
+        split.unpersist()
+    better = max(models, key=lambda x: (areas[x][0] or 0.0, x == "forest"))
+    forest.save_model(models[better], model_path)
+    rows = [(name, positive, *sizes, *areas[name], name == better) for name in models]
+    return spark.createDataFrame(
+        rows,
+        "model string, positive_label string, train_rows bigint, test_rows bigint, "
+        "area_under_roc double, area_under_pr double, is_saved boolean",
+    )
+
+
+def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare boosted trees with the forest on the landed lines, and save the better model."""
+    return fit_better_model(landed_records(spark, tables_dir), "line_id", default_model_path(spark, tables_dir, "better"))
