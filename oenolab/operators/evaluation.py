@@ -176,25 +176,33 @@ def pr_curve(scored: DataFrame, keys: Sequence[str], score: str = "score", posit
 def binned_area_under_roc(scored: DataFrame, keys: Sequence[str], max_points: int = DEFAULT_CURVE_POINTS, score: str = "score", positive: str = "is_positive") -> DataFrame:
     """AUROC on a curve of at most ``max_points`` points.
 
-    Adjacent distinct scores (descending) are merged into bins of
-    ``ceil(d / max_points)`` scores, d being the group's distinct scores, so
-    the result is exact when d <= ``max_points``.
+    A group with more distinct scores has them merged where neither the share of positives nor that of
+    negatives above them has passed the next of ``max_points / 2`` equal steps. A merged point then spans at
+    most one step besides its last score, so the area is off by less than ``4 / max_points``, however the rows
+    are spread over the scores.
     """
+    keys = list(keys)
     counts = checkpointed(score_counts(scored, keys, score, positive).withColumn("_one", F.lit(1)))
-    ranked = running_totals(counts, keys, score, ["_one"], descending=True)
-    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
+    ranked = running_totals(counts, keys, score, ["pos", "neg", "_one"], descending=True)
+    totals = counts.groupBy(*keys).agg(
+        F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg"), F.count(F.lit(1)).alias("_d")
+    )
+    steps = F.lit((max_points - 1) // 2)
+
+    def passed(part: str) -> Column:
+        return F.floor(steps * (F.col(f"cum_{part}") - F.col(part)) / F.greatest(f"total_{part}", F.lit(1)))
+
+    place = F.when(F.col("_d") <= max_points, F.col("cum__one")).otherwise(passed("pos") + passed("neg"))
     grouped = (
-        join_small(ranked, sizes, list(keys))
-        .withColumn("_bin", F.floor((F.col("cum__one") - 1) / F.ceil(F.col("_d") / F.lit(max_points))))
-        .groupBy(*keys, "_bin")
-        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+        join_small(ranked, totals, keys)
+        .groupBy(*keys, place.alias("_bin"))
+        .agg(
+            F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.max("cum_pos").alias("cum_pos"),
+            F.first("total_pos").alias("total_pos"), F.first("total_neg").alias("total_neg"),
+        )
     )
-    cum = running_totals(grouped, keys, "_bin", ["pos", "neg"])
-    totals = grouped.groupBy(*keys).agg(F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg"))
     both = (F.col("total_pos") > 0) & (F.col("total_neg") > 0)
-    return join_small(cum, totals, list(keys)).groupBy(*keys).agg(
-        _clip01(F.sum(F.when(both, _roc_term()))).alias("area_under_roc")
-    )
+    return grouped.groupBy(*keys).agg(_clip01(F.sum(F.when(both, _roc_term()))).alias("area_under_roc"))
 
 
 def confusion_matrix(rows: DataFrame, keys: Sequence[str], label_sets: DataFrame) -> DataFrame:
@@ -224,56 +232,39 @@ def _ratio0(num: Column, den: Column) -> Column:
 def classification_report(confusion: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per class precision, recall, F1, support; macro and weighted means; accuracy.
 
-    Built from a confusion matrix, so the work after it is on a handful of
-    cells per group.  Any 0/0 counts as 0.
+    One aggregate turns each group's confusion matrix into its list of cells; the rest is arithmetic on
+    that list, which has one cell per pair of labels. Any 0/0 counts as 0.
     """
-    a, p, n = F.col("actual_label"), F.col("predicted_label"), F.col("n")
-    per_class = (
-        confusion.select(*keys, F.col("actual_label").alias("class_label"))
-        .distinct()
-        .join(confusion, list(keys))
-        .groupBy(*keys, "class_label")
-        .agg(
-            F.sum(F.when((a == F.col("class_label")) & (p == F.col("class_label")), n).otherwise(0)).alias("tp"),
-            F.sum(F.when((a != F.col("class_label")) & (p == F.col("class_label")), n).otherwise(0)).alias("fp"),
-            F.sum(F.when((a == F.col("class_label")) & ~F.coalesce(p == F.col("class_label"), F.lit(False)), n).otherwise(0)).alias("fn"),
+    cell = F.struct("actual_label", "predicted_label", "n")
+    groups = confusion.groupBy(*keys).agg(F.collect_list(cell).alias("_cells"))
+
+    def total(condition) -> Column:
+        return F.aggregate(F.filter("_cells", condition), F.lit(0).cast("bigint"), lambda n, x: n + x["n"])
+
+    def of_class(label: Column) -> Column:
+        hit = total(lambda x: (x["actual_label"] == label) & x["predicted_label"].eqNullSafe(label))
+        support, predicted = total(lambda x: x["actual_label"] == label), total(lambda x: x["predicted_label"].eqNullSafe(label))
+        return F.struct(
+            label.alias("class_label"), _ratio0(hit, predicted).alias("precision"), _ratio0(hit, support).alias("recall"),
+            _ratio0(2 * hit, support + predicted).alias("f1"), support.alias("support"),
         )
+
+    labels = F.array_distinct(F.transform("_cells", lambda x: x["actual_label"]))
+    right = total(lambda x: x["actual_label"].eqNullSafe(x["predicted_label"]))
+    rows = groups.select(*keys, F.transform(labels, of_class).alias("_classes"), total(lambda x: F.lit(True)).alias("_total"), right.alias("_right"))
+
+    def mean(measure: str, weight, over: Column) -> Column:
+        values = F.aggregate("_classes", F.lit(0.0), lambda s, x: s + x[measure] * weight(x))
+        return _ratio0(values, over).alias(measure)
+
+    def means(name: str, weight, over: Column) -> Column:
+        return F.struct(F.lit(name).alias("class_label"), *(mean(x, weight, over) for x in ("precision", "recall", "f1")), F.col("_total").alias("support"))
+
+    both = F.array(means("macro avg", lambda x: F.lit(1.0), F.size("_classes")), means("weighted avg", lambda x: x["support"], F.col("_total")))
+    report = rows.select(
+        *keys, F.explode(F.concat("_classes", both)).alias("_row"), _ratio0(F.col("_right"), F.col("_total")).alias("accuracy")
     )
-    prec = _ratio0(F.col("tp"), F.col("tp") + F.col("fp"))
-    rec = _ratio0(F.col("tp"), F.col("tp") + F.col("fn"))
-    classes = per_class.select(
-        *keys,
-        "class_label",
-        prec.alias("precision"),
-        rec.alias("recall"),
-        (F.col("tp") + F.col("fn")).alias("support"),
-    ).withColumn("f1", _ratio0(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
-    totals = confusion.groupBy(*keys).agg(
-        F.sum("n").alias("_total"), F.sum(F.when(a == p, n).otherwise(0)).alias("_right")
-    )
-    means = classes.groupBy(*keys).agg(
-        F.avg("precision").alias("m_precision"),
-        F.avg("recall").alias("m_recall"),
-        F.avg("f1").alias("m_f1"),
-        F.sum(F.col("precision") * F.col("support")).alias("w_precision"),
-        F.sum(F.col("recall") * F.col("support")).alias("w_recall"),
-        F.sum(F.col("f1") * F.col("support")).alias("w_f1"),
-    ).join(totals, list(keys))
-    macro = means.select(
-        *keys, F.lit("macro avg").alias("class_label"), F.col("m_precision").alias("precision"),
-        F.col("m_recall").alias("recall"), F.col("m_f1").alias("f1"), F.col("_total").alias("support"),
-    )
-    weighted = means.select(
-        *keys, F.lit("weighted avg").alias("class_label"),
-        _ratio0(F.col("w_precision"), F.col("_total")).alias("precision"),
-        _ratio0(F.col("w_recall"), F.col("_total")).alias("recall"),
-        _ratio0(F.col("w_f1"), F.col("_total")).alias("f1"),
-        F.col("_total").alias("support"),
-    )
-    cols = [*keys, "class_label", "precision", "recall", "f1", "support"]
-    report = classes.select(*cols).unionByName(macro.select(*cols)).unionByName(weighted.select(*cols))
-    acc = totals.select(*keys, _ratio0(F.col("_right"), F.col("_total")).alias("accuracy"))
-    return report.join(acc, list(keys)).select(*cols[:-1], F.col("support").cast("bigint").alias("support"), "accuracy")
+    return report.select(*keys, "_row.class_label", "_row.precision", "_row.recall", "_row.f1", "_row.support", "accuracy")
 
 
 def decode_predictions(holdout: DataFrame, runs: DataFrame) -> DataFrame:

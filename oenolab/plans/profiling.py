@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oenolab.operators import profile
+from oenolab.operators import drift, profile
 from oenolab.schema import FEATURES, PAIR_FEATURES
-from oenolab.sources.tables import WINE_SAMPLES, read_table
+from oenolab.sources.tables import UNLABELLED_SAMPLES, WINE_SAMPLES, read_table
 
 _VALID = "quality IS NOT NULL AND quality <> '' AND quality <> '1'"
 
@@ -154,6 +154,34 @@ FEATURE_CORRELATIONS_SQL = _corr_sql(FEATURES)
 REDUNDANT_FEATURE_PAIRS_SQL = f"SELECT * FROM ({FEATURE_CORRELATIONS_SQL}) WHERE r IS NOT NULL AND abs(r) >= 0.7"
 
 
+def _drift_sql() -> str:
+    sides = {"wine_samples": "quality IN ('Excellent', 'Poor')", "unlabelled_samples": "TRUE"}
+    long = "\nUNION ALL\n".join(
+        f"SELECT '{f}' AS feature, '{table}' AS side, CAST({f} AS DOUBLE) AS value FROM {table} "
+        f"WHERE {where} AND {f} IS NOT NULL AND NOT isnan(CAST({f} AS DOUBLE))"
+        for f in FEATURES
+        for table, where in sides.items()
+    )
+    a, b = (f"count(*) FILTER (WHERE side = '{x}')" for x in sides)
+    return f"""
+WITH long AS ({long}),
+feats AS (SELECT * FROM (VALUES {_features_values(FEATURES)}) t(feature)),
+s AS (SELECT feature, {a} AS n_labelled, {b} AS n_unlabelled,
+             quantile_cont(value, 0.5) FILTER (WHERE side = 'wine_samples') AS median_labelled,
+             quantile_cont(value, 0.5) FILTER (WHERE side = 'unlabelled_samples') AS median_unlabelled
+      FROM long GROUP BY feature),
+counted AS (SELECT feature, value, {a} AS a, {b} AS b FROM long GROUP BY feature, value),
+cum AS (SELECT feature, sum(a) OVER w AS a, sum(b) OVER w AS b FROM counted WINDOW w AS (PARTITION BY feature ORDER BY value)),
+gap AS (SELECT feature, max(abs(a / nullif(n_labelled, 0) - b / nullif(n_unlabelled, 0))) AS max_gap FROM cum JOIN s USING (feature) GROUP BY feature)
+SELECT feature, coalesce(n_labelled, 0), coalesce(n_unlabelled, 0), median_labelled, median_unlabelled, max_gap
+FROM feats LEFT JOIN s USING (feature) LEFT JOIN gap USING (feature)
+"""
+
+
+# Counts, medians and the largest gap between both distributions of each feature.
+FEATURE_DRIFT_SQL = _drift_sql()
+
+
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, WINE_SAMPLES)
 
@@ -206,3 +234,9 @@ def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redundant_feature_pairs(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
     """Feature pairs correlated strongly enough to call one redundant."""
     return profile.redundant_feature_pairs(_samples(spark, tables_dir), threshold)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the samples to be scored differ from the labelled ones, per feature."""
+    labelled = _samples(spark, tables_dir).where("quality IN ('Excellent', 'Poor')")
+    return drift.feature_drift(labelled, read_table(spark, tables_dir, UNLABELLED_SAMPLES))

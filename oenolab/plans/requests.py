@@ -24,8 +24,7 @@ t AS (SELECT *, json_type(doc, '$.feature') AS ftype,
 k AS (SELECT *, string_split(text, ';') AS tokens FROM t),
 e AS (SELECT *, CASE
         WHEN payload IS NULL THEN 'payload is missing'
-        WHEN doc IS NULL THEN 'payload is not valid JSON'
-        WHEN json_type(doc) <> 'OBJECT' THEN 'payload is not a JSON object'
+        WHEN doc IS NULL OR json_type(doc) <> 'OBJECT' THEN 'payload is not a JSON object'
         WHEN ftype IS NULL THEN 'key ''feature'' is missing'
         WHEN ftype <> 'VARCHAR' THEN 'key ''feature'' does not hold a string'
         WHEN len(tokens) < {_N} THEN 'expected {_N} values, got ' || len(tokens)

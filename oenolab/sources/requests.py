@@ -21,33 +21,27 @@ _DOC = "_doc"
 _TEXT = "_feature_text"
 
 
-def _single_document(payload: Column) -> Column:
-    """The payload as a variant, NULL unless its whole text is one JSON value.
+#: Follows the payload in a JSON list. Text after a complete payload ends the list early, lengthens it or breaks it.
+_LAST = ',{"feature":"last"}]'
 
-    The parser ignores text after a complete value.  Wrapped in brackets and
-    in braces, such text breaks at least one of the two.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}")))
-    alone = listed.isNotNull() & named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_parse_json(payload))
+
+def _parsed(payload: Column) -> Column:
+    """A list of two objects if the payload is one JSON value that is an object or null. Only the key 'feature' is read."""
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(_LAST)), "array<struct<feature:variant>>", {"allowSingleQuotes": "false"})
 
 
 def _error_from_doc(payload: Column, doc: Column) -> tuple[Column, Column]:
-    """``(feature_text, error)`` from a payload and its parsed variant ``doc``."""
-    shape = F.schema_of_variant(doc)
-    feature_v = F.try_variant_get(doc, "$.feature", "variant")
-    feature_type = F.schema_of_variant(feature_v)
-    text = F.try_variant_get(doc, "$.feature", "string")
+    """``(feature_text, error)`` from a payload and what :func:`_parsed` made of it."""
+    value = F.get(doc, 0)["feature"]
+    text = F.try_variant_get(value, "$", "string")
     tokens = F.split(text, ";", -1)
     first = F.slice(tokens, 1, _N)
     bad_pos = F.array_position(F.transform(first, lambda t: ~is_plain_decimal(t)), F.lit(True))
     error = (
         F.when(payload.isNull(), F.lit("payload is missing"))
-        .when(doc.isNull(), F.lit("payload is not valid JSON"))
-        .when(~shape.startswith("OBJECT"), F.lit("payload is not a JSON object"))
-        .when(feature_v.isNull(), F.lit("key 'feature' is missing"))
-        .when(feature_type != F.lit("STRING"), F.lit("key 'feature' does not hold a string"))
+        .when(doc.isNull() | (F.size(doc) != 2) | F.get(doc, 0).isNull(), F.lit("payload is not a JSON object"))
+        .when(value.isNull(), F.lit("key 'feature' is missing"))
+        .when(F.schema_of_variant(value) != F.lit("STRING"), F.lit("key 'feature' does not hold a string"))
         .when(F.size(tokens) < F.lit(_N), F.concat(F.lit(f"expected {_N} values, got "), F.size(tokens).cast("string")))
         .when(bad_pos > 0, F.concat(F.lit("value "), bad_pos.cast("string"), F.lit(" is not a plain number")))
     )
@@ -63,7 +57,7 @@ def request_error(payload: Column) -> tuple[Column, Column]:
     both parts of many rows, prefer :func:`with_request_parts`, which
     parses each payload once.
     """
-    return _error_from_doc(payload, _single_document(payload))
+    return _error_from_doc(payload, _parsed(payload))
 
 
 def with_request_parts(requests: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
@@ -73,7 +67,7 @@ def with_request_parts(requests: DataFrame, payload_col: str = "payload", keep:
     keeps the parsed document as one column instead of repeating the JSON
     parse inside every check that refers to it.
     """
-    parsed = requests.select(*keep, F.col(payload_col).alias("_payload"), _single_document(F.col(payload_col)).alias(_DOC))
+    parsed = requests.select(*keep, F.col(payload_col).alias("_payload"), _parsed(F.col(payload_col)).alias(_DOC))
     text, error = _error_from_doc(F.col("_payload"), F.col(_DOC))
     return parsed.select(*keep, text.alias(_TEXT), error.alias("error"))
 

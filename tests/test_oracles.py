@@ -40,6 +40,7 @@ PAIRS = {
     "pair_bin_counts": (profiling.pair_bin_counts, profiling.PAIR_BIN_COUNTS_SQL),
     "class_densities": (profiling.class_densities, profiling.CLASS_DENSITIES_SQL),
     "feature_correlations": (profiling.feature_correlations, profiling.FEATURE_CORRELATIONS_SQL),
+    "feature_drift": (profiling.feature_drift, profiling.FEATURE_DRIFT_SQL),
     "redundant_feature_pairs": (profiling.redundant_feature_pairs, profiling.REDUNDANT_FEATURE_PAIRS_SQL),
     "bernoulli_sample_half": (sampling.bernoulli_sample_half, sampling.BERNOULLI_SAMPLE_HALF_SQL),
     "random_split_70_30": (sampling.random_split_70_30, sampling.RANDOM_SPLIT_70_30_SQL),
