@@ -32,6 +32,8 @@ VALUES = byte_values(INK)
 _FACTORS = mixed(np.arange(11, 11 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 #: Unlike orders in which the sets of a token are lined up.
 ORDERS = 4
+#: Parts of the hash range in which a set's members are counted, to rule out pairs before whole sets are sent.
+RANGES = 512
 #: Members of a set that tell whether a pair has been met before. Further ones may repeat pairs, but lose none.
 EARLY_MEMBERS = 8
 
@@ -187,39 +189,61 @@ def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _links(docs: DataFrame, keys: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of set keys whose sets link. ``keys`` has one ``doc_id`` for each set."""
+SETS = "set_key bigint, members binary"
+
+
+def _sets(docs: DataFrame, keys: DataFrame, pairs: DataFrame, written) -> DataFrame:
+    """``set_key`` and ``members``, as ``written`` puts them, of each set in ``pairs``. ``keys`` has one ``doc_id`` for each set."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(keys, "set_key").select("doc_id")
     wanted = checkpointed(wanted)
     if wanted.count() <= SENT_IDS:
         wanted = F.broadcast(wanted)
 
-    def members(batches):
+    def run(batches):
         for batch in batches:
             for _, texts in slices(batch.column("text"), SLICE_BYTES):
                 found = shingle_sets(texts)
-                parts = np.split(found.members, found.ends[:-1])
-                yield _table([found.keys, [x.tobytes() for x in parts]], "set_key bigint, members binary")
+                yield _table([found.keys, [written(x) for x in np.split(found.members, found.ends[:-1])]], SETS)
+
+    return docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, SETS)
 
-    def verify(batches):
+
+def _kept(pairs: DataFrame, sets: DataFrame, kind: str, alike) -> DataFrame:
+    """The ``pairs`` whose sets, arrays of ``kind``, are ``alike``."""
+
+    def run(batches):
         for batch in batches:
-            kept = []
-            for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"), strict=True)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                needed = -(-PERCENT * (len(x) + len(y)) // (100 + PERCENT))
-                # what lies on either side of a pivot can only be shared on that side
-                pivot = x[len(x) // 2]
-                i_x, i_y = np.searchsorted(x, pivot), np.searchsorted(y, pivot)
-                if min(i_x, i_y) + min(len(x) - i_x, len(y) - i_y) >= needed:
-                    at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                    if np.count_nonzero(y[at] == x) >= needed:
-                        kept.append(i)
+            sides = zip(batch.column("x"), batch.column("y"), strict=True)
+            kept = [i for i, (x, y) in enumerate(sides) if alike(*(np.frombuffer(v.as_buffer(), dtype=kind) for v in (x, y)))]
             yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
-    sets = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(members, "set_key bigint, members binary")
     sided = pairs.join(sets.select(F.col("set_key").alias("b"), F.col("members").alias("y")), "b")
     sided = sided.join(sets.select(F.col("set_key").alias("a"), F.col("members").alias("x")), "a")
-    return sided.select("a", "b", "x", "y").mapInArrow(verify, "a bigint, b bigint")
+    return sided.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint").distinct()
+
+
+def _links(docs: DataFrame, keys: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of set keys whose sets link.
+
+    Two sets share no more members in a part of the hash range than the smaller number that either has there. These numbers
+    are sent first. Whole sets are sent only for pairs that the sum of the smaller numbers still allows.
+    """
+
+    def needed(n: int, m: int) -> int:
+        return -(-PERCENT * (n + m) // (100 + PERCENT))
+
+    def numbers(members: np.ndarray) -> bytes:
+        return np.bincount((members % np.uint64(RANGES)).astype(np.int64), minlength=RANGES).astype("<u4").tobytes()
+
+    def possible(x: np.ndarray, y: np.ndarray) -> bool:
+        return np.minimum(x, y).sum(dtype=np.int64) >= needed(int(x.sum(dtype=np.int64)), int(y.sum(dtype=np.int64)))
+
+    def linked(x: np.ndarray, y: np.ndarray) -> bool:
+        at = np.minimum(np.searchsorted(y, x), len(y) - 1)
+        return np.count_nonzero(y[at] == x) >= needed(len(x), len(y))
+
+    pairs = stored(_kept(pairs, _sets(docs, keys, pairs, numbers), "<u4", possible), "possible-pairs")
+    return _kept(pairs, _sets(docs, keys, pairs, lambda x: x.tobytes()), "<u8", linked)
 
 
 def group_similar(docs: DataFrame) -> DataFrame:

@@ -138,6 +138,30 @@ def test_similar_documents(docs):
     assert found[5] == (196, 5) and found[6] == (196, 5) and found[8][1] == 5 and found[7][1] == 7
 
 
+def test_groups_match_comparing_all_pairs(spark):
+    """Edited copies around the limit, texts made of shared passages, chains of copies, and repeated texts."""
+    draw, texts = random.Random(31), []
+    passages = [prose(100 + i, 25) for i in range(6)]
+    for i in range(25):
+        words = prose(200 + i, draw.choice([3, 12, 60, 300])).split(" ")
+        for _ in range(6):  # each copy differs from the one before
+            texts.append(" ".join(words))
+            for j in draw.sample(range(len(words)), max(1, len(words) // draw.choice([20, 60, 100]))):
+                words[j] = f"edit{draw.random()}"
+        texts.append(" ".join(draw.sample(passages, 5)))
+    texts += texts[:5]
+    sets = [frozenset(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) for w in (x.split(" ") for x in texts)]
+    group = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if 100 * len(x & sets[j]) >= 80 * len(x | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == {i: (len(sets[i]), g) for i, g in enumerate(group)}
+    assert len(set(group)) < len(group) - 30
+
+
 def test_pairs_of_common_and_rarer_passages_are_compared(spark):
     """The rarer runs come first in both texts, and only there do their places allow the pair."""
     common, rarer = prose(20, 86), prose(21, 18)
