@@ -8,15 +8,17 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from oenolab.llm.inputs import read_documents
+from oenolab.llm.inputs import read_documents, stored
 from oenolab.sources.tables import read_table
 
-#: Labelled rows of each class that a model is fitted on at most, and the text read of each of them.
-FIT_ROWS, FIT_CHARS = 3000, 6000
+#: Labelled rows of each class that a model is fitted on at most.
+FIT_ROWS = 3000
+#: Pieces of a long text that a dictionary learns from, spread over the whole text, and the characters of each.
+PIECES, PIECE_CHARS = 6, 1000
 DICTIONARY_BYTES = 32_768
 #: Bytes compressed at once. Short pieces keep the dictionaries' share of the result high in long texts.
 PIECE_BYTES = 1024
@@ -87,31 +89,44 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(w.tolist())
 
 
+def _spread(text: Column) -> Column:
+    """The whole text, or pieces from its beginning to its end if it is long."""
+    step = (F.length(text) - PIECE_CHARS) / (PIECES - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(PIECE_CHARS)))
+    return F.when(F.length(text) <= PIECES * PIECE_CHARS, text).otherwise(F.array_join(pieces, "\n"))
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """A model from ``labels`` (``doc_id``, ``quality`` 0 or 1) and the texts of ``docs``.
 
     Of each class, the ``FIT_ROWS`` rows with the smallest hash of their id are used, half of them for
-    the dictionaries and half for the weights. Ids with both labels and NULL labels are left out.
-    None if a class has fewer than two texts.
+    the dictionaries and half, with their whole texts, for the weights. Ids with both labels and NULL labels are
+    left out. None if a class lacks texts for either half.
     """
     single = labels.groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("most"))
     single = single.where("label = most").select("doc_id", "label").withColumn("turn", F.xxhash64("doc_id"))
     chosen = [single.where(F.col("label") == x).orderBy("turn").limit(FIT_ROWS) for x in (0, 1)]
-    # at most 2 * FIT_ROWS ids
-    rows = (
-        docs.select("doc_id", F.substring("text", 1, FIT_CHARS).alias("text"))
-        .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-        .where("text <> ''")
-        .select("label", "turn", "text")
-        .collect()
-    )
-    rows = [[x.text for x in sorted(rows, key=lambda x: (x.turn, x.text)) if x.label == label] for label in (0, 1)]
-    if min(map(len, rows)) < 2:
+    ids = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most 2 * FIT_ROWS
+    rows = docs.select("doc_id", "text").join(ids, "doc_id").where("text <> ''").select("label", "turn", "text")
+    rows = stored(rows, "labelled-texts")
+    half = F.pmod("turn", F.lit(2))
+    samples = rows.where(half == 0).select("label", "turn", _spread(F.col("text")).alias("text")).collect()
+    samples = [[x.text for x in sorted(samples, key=lambda x: (x.turn, x.text)) if x.label == label] for label in (0, 1)]
+    if not all(samples):
+        return None
+    bad, good = (_dictionary(x) for x in _own_lines(*samples))
+
+    def measure(batches):
+        for batch in batches:
+            x = size_features(batch.column("text").to_pylist(), good, bad)
+            yield pa.RecordBatch.from_arrays([batch.column("label").cast(pa.int32()), pa.array(x.tolist(), pa.list_(pa.float64()))], ["label", "x"])
+
+    measured = rows.where(half == 1).select("label", "text").mapInArrow(measure, "label int, x array<double>").collect()
+    y = np.array([x.label for x in measured], dtype=float)
+    if len(set(y)) < 2:
         return None
-    bad, good = (_dictionary(x) for x in _own_lines(*(x[::2] for x in rows)))
-    rest = [x[1::2] for x in rows]
-    x = size_features(rest[0] + rest[1], good, bad)
-    return QualityModel(good, bad, _calibrate(x, np.repeat([0.0, 1.0], [len(r) for r in rest])))
+    order = sorted(range(len(y)), key=lambda i: (y[i], measured[i].x))  # the same sums on any cluster
+    return QualityModel(good, bad, _calibrate(np.array([measured[i].x for i in order]), y[order]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
