@@ -1,9 +1,12 @@
 """Personal data in texts: known formats, and identifiers of other formats found by their context.
 
-Addresses and numbers of known formats are the seeds. The words before them are patterns. A pattern is
+Addresses and numbers of known formats are the seeds. The two words before each are a pattern. A pattern is
 as good as the identifiers it leads to, and an identifier as good as the patterns that lead to it, so
 both are scored in turn. What good patterns lead to is personal data too, whatever its format. All
 steps are DataFrame operations.
+
+Every expression takes time in proportion to the text: a match may start only where a run of its characters
+starts, or where the match before it ends.
 """
 
 from __future__ import annotations
@@ -16,13 +19,17 @@ from oenolab.llm.inputs import read_documents, stored
 #: Kinds in order of precedence, and what each looks like. Groups repeat possessively: Java's matcher then
 #: loops over them, where it would otherwise call itself for each turn and exhaust its stack on long runs.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Words that may be identifiers of any format: they hold a digit or an at sign.
-IDENTIFIER = r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*"
+IDENTIFIER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+#: One or two words at the end of a text.
+LAST_WORDS = r"(?<![^\x20\x09-\x0D])((?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+\z"
+#: What an identifier that only its context gives away must hold to be of a kind: a separator, or so many digits.
+SHAPES = {"email": "@", "ip": r"[0-9][.:][0-9]", "card": r"^(?:[^0-9]*+[0-9]){12}", "phone": r"^(?:[^0-9]*+[0-9]){7}"}
 BYTE_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(\.|$)){4}"
 
 ROUNDS = 3
@@ -31,10 +38,10 @@ SUPPORT, CONFIDENT = 5, 0.8
 
 
 def _found(texts: DataFrame, pattern: str) -> DataFrame:
-    """Leftmost matches that do not overlap: ``row``, ``value``, ``start`` and ``end`` in code points, and the word ``before``."""
+    """Leftmost matches that do not overlap: ``row``, ``value``, ``start`` and ``end`` in code points, and the words ``before``."""
     parts = F.arrays_zip(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("value"), F.split("text", pattern).alias("gap"))
     rows = texts.select("row", F.posexplode(parts).alias("n", "x")).where("x.value IS NOT NULL")
-    before = F.lower(F.regexp_extract("x.gap", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
+    before = F.lower(F.regexp_extract("x.gap", LAST_WORDS, 1))
     rows = rows.select("row", "n", "x.value", F.length("x.gap").alias("gap"), before.alias("before"))
     line = Window.partitionBy("row").orderBy("n")
     copies = F.count_if(F.col("n") == 0).over(line)  # of a repeated row, whose lengths add up
@@ -52,6 +59,19 @@ def _valid(kind: str) -> Column:
     }[kind]
 
 
+def _marked(words: DataFrame, known: DataFrame) -> DataFrame:
+    """``words`` with the ``kind`` of a known span that they overlap, if any.
+
+    In the order of the words' ends and the spans' starts, a word overlaps one of the spans before it if the furthest
+    of them reaches beyond the word's start. So a text with very many of both is gone through once.
+    """
+    spans = known.select("row", F.col("start").alias("at"), F.lit(1).alias("turn"), F.struct("end", "kind").alias("span"))
+    events = words.withColumns({"at": F.col("end"), "turn": F.lit(0)}).unionByName(spans, allowMissingColumns=True)
+    before = Window.partitionBy("row").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = events.withColumn("furthest", F.max("span").over(before)).where("turn = 0")
+    return events.select(*words.columns, F.when(F.col("furthest.end") > F.col("start"), F.col("furthest.kind")).alias("kind"))
+
+
 def _trusted_patterns(candidates: DataFrame) -> DataFrame:
     """Words ``before`` that lead to personal data, with the ``kind`` of most seeds after them.
 
@@ -84,11 +104,12 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     base = stored(seeds[0].unionByName(seeds[1]).unionByName(seeds[2]).unionByName(seeds[3]), "known-identifiers")
 
     words = stored(_found(texts, IDENTIFIER).select("row", "value", "start", "end", "before"), "identifier-words")
-    known = base.select("row", "kind", F.col("start").alias("from"), F.col("end").alias("to"))
-    overlap = (F.col("from") < F.col("end")) & (F.col("start") < F.col("to"))
-    marked = words.join(known, "row", "left").groupBy("row", "value", "start", "end", "before").agg(F.min(F.when(overlap, F.col("kind"))).alias("kind"))
-    marked = stored(marked, "marked-identifiers")
+    marked = stored(_marked(words, base), "marked-identifiers")
     unseen = marked.where("kind IS NULL").drop("kind").join(_trusted_patterns(marked), "before")
+    shaped = F.lit(False)
+    for kind, shape in SHAPES.items():
+        shaped = shaped | ((F.col("kind") == kind) & F.col("value").rlike(shape))
+    unseen = unseen.where(shaped)
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     every = base.withColumn("known", F.lit(True)).unionByName(
         unseen.select("row", "kind", rank.alias("rank"), "start", "end", F.lit(False).alias("known"))

@@ -259,6 +259,41 @@ def test_identifiers_in_long_runs(spark):
     assert (row.n_card, row.n_email, row.spans) == (0, 1, f"email:200001:{len(text)}")
 
 
+def luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(x) * (1 + i % 2), 10)) for i, x in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_known_identifiers_match_plain_patterns(spark):
+    # random signs, made up for this test
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    digits = lambda x: re.sub("[^0-9]", "", x)
+    valid = {
+        "email": lambda x: True,
+        "ip": lambda x: all(int(y) <= 255 for y in x.split(".")),
+        "card": lambda x: 14 <= len(digits(x)) <= 19 and luhn(digits(x)),
+        "phone": lambda x: 10 <= len(digits(x)) <= 15,
+    }
+    draw = random.Random(9)
+    signs = ["a@b.c", "@", ".", "_", "%", "-", "+", "+1", " ", "  ", "(", ")", "4111 1111 1111 1111", "10.0.0.1", "7", "25", "é", "中", "\n", "x"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(40))) for _ in range(1500)]
+    rows = find_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    for row in rows:
+        found = [(m.start(), i, f"{k}:{m.start()}:{m.end()}") for i, (k, p) in enumerate(plain.items()) for m in re.finditer(p, texts[row.doc_id]) if valid[k](m[0])]
+        assert row.base_sha256 == hashlib.sha256(",".join(x for _, _, x in sorted(found)).encode()).hexdigest(), texts[row.doc_id]
+
+
+def test_identifiers_in_very_long_words(spark):
+    # made up for this test
+    texts = [x * 1_000_000 + " a@b.c" for x in ("a", "7", "中", "a.", "7.", "+", "-")]
+    rows = find_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {x.n_email for x in rows} == {1}
+
+
 def test_identifiers_of_repeated_rows(spark):
     # made up for this test
     text = "write to a.b@mail.example.com or c.d@mail.example.com from 10.0.0.255"
