@@ -5,42 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oenolab.functions.numbers import nan_to_null
-from oenolab.schema import FEATURES, HEADER_LINE, LABEL
+from oenolab.schema import FEATURES
 from oenolab.session import fresh_dir
 from oenolab.sources import catalog
-from oenolab.sources.delimited import strip_carriage_return
+from oenolab.sources.delimited import parse_lines
 from oenolab.sources.tables import WINE_SAMPLES, table_path, write_parquet
 
 LABELLED_TEXT_TABLE = "wine_lines_ext"
 LABELLED_TABLE = "wine_samples_ext"
 UNLABELLED_TABLE = "wine_unlabelled_ext"
 
-_CORRUPT = "_raw_record"
-
 # The published table: sample id and the eleven features of every labelled row.
 PUBLISHED_UNLABELLED_SQL = "SELECT sample_id, " + ", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in FEATURES) + " FROM wine_samples"
-# Columns of a landed line as stored: the line number, the eleven features, the grade.
-LANDED_COLUMNS_DDL = ", ".join(["line_id BIGINT", *[f"{f} DOUBLE" for f in FEATURES], f"{LABEL} STRING", f"{_CORRUPT} STRING"])
 
 
 def register_labelled_text_table(spark: SparkSession, landing_dir: str, name: str = LABELLED_TEXT_TABLE) -> DataFrame:
-    """Register landed ';' lines (each led by its line number) and return their records.
+    """Register landed ';' lines, each led by its line number, and publish their records as ``name``.
 
-    Header lines (the twelve column names in any case) and empty lines give
-    no record.  The text reader turns special words such as ``NaN`` or
-    ``Infinity`` into numbers; they are set to NULL like any other word.
+    The files become the external table ``<name>_text``. ``name`` is a view of the session over that table with
+    the declared columns. It reads each line with the parser of landed lines, so it holds the same records:
+    headers and empty lines give none, and a field that is no plain number is NULL.
     """
-    table = catalog.register_text_table(spark, name, landing_dir, LANDED_COLUMNS_DDL, ";", _CORRUPT)
-    # Lines that do not split into exactly the declared fields keep their raw
-    # text; a line of the right shape is neither empty nor a header.
-    body = strip_carriage_return(F.regexp_replace(F.col(_CORRUPT), r"^[^;]*;", ""))
-    header = F.coalesce(F.lower(body) == F.lit(HEADER_LINE.lower()), F.lit(False))
-    empty = F.coalesce(body == F.lit(""), F.lit(False))
-    finite = [
-        F.when(F.abs(nan_to_null(F.col(f))) != F.lit(float("inf")), F.col(f)).alias(f) for f in FEATURES
-    ]
-    return table.where(F.col("line_id").isNotNull() & ~header & ~empty).select("line_id", *finite, LABEL)
+    lines = catalog.register_text_table(spark, f"{name}_text", landing_dir)
+    number = F.substring_index("value", ";", 1)
+    landed = lines.select(number.try_cast("bigint").alias("line_id"), F.col("value").substr(F.length(number) + 2, F.length("value")).alias("line"))
+    parse_lines(landed, keep=("line_id",)).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def publish_unlabelled_table(

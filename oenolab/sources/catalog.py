@@ -21,36 +21,16 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def register_text_table(
-    spark: SparkSession,
-    name: str,
-    location: str,
-    columns_ddl: str,
-    sep: str = ";",
-    corrupt_record_column: str | None = None,
-) -> DataFrame:
-    """Register headerless delimited text at ``location`` as external table ``name``.
-
-    Fields are read by position into the declared columns; unparsable
-    fields become NULL, short lines are padded and extra fields ignored.
-    Quoting is off, so a stray quote never joins lines.  An earlier
-    registration of the same name is dropped first (its files stay).
+def register_text_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Register the text files at ``location`` as external table ``name``: one column ``value``, one row a line.
+
+    An earlier registration of the same name is dropped first (its files stay).
     Raises ``FileNotFoundError`` when the location does not exist.
     """
     if not path_exists(spark, location):
         raise FileNotFoundError(f"landing location {location!r} does not exist; nothing to register as {name}")
     drop_table(spark, name)
-    options = {
-        "sep": sep,
-        "header": "false",
-        "mode": "PERMISSIVE",
-        "quote": "\u0000",
-        "maxColumns": "1000000",
-    }
-    if corrupt_record_column:
-        options["columnNameOfCorruptRecord"] = corrupt_record_column
-    opts = ", ".join(f"'{k}' '{_quote_path(v)}'" for k, v in options.items())
-    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING csv OPTIONS ({opts}) LOCATION '{_quote_path(location)}'")
+    spark.sql(f"CREATE TABLE {name} (value STRING) USING text OPTIONS ('lineSep' '\\n') LOCATION '{_quote_path(location)}'")
     return spark.table(name)
 
 

@@ -9,11 +9,14 @@ names the first problem of each malformed line.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from oenolab.functions.numbers import is_plain_decimal, plain_decimal
-from oenolab.schema import EXCELLENT, FEATURES, HEADER_LINE, LABEL, POOR
+from oenolab.schema import EXCELLENT, FEATURES, HEADER_LINE, LABEL, LABELLED_TEXT_SCHEMA, POOR
 
 _FIELDS = "_fields"
 _TEXT = "_text"
@@ -131,26 +134,42 @@ def line_quality_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_delimited(spark, path: str, schema=None, sep: str = ";") -> DataFrame:
-    """Read headerless delimited text by position into a declared schema.
+def _read_fields(spark, path: str, names: list[str], sep: str) -> DataFrame:
+    """The fields of each line of text files, without empty lines and headers (the names in any case)."""
+    text = strip_carriage_return(F.col("value"))
+    lines = spark.read.text(path, lineSep="\n").select(text.alias(_TEXT))
+    header = sep.join(names).lower()
+    lines = lines.where((F.col(_TEXT) != "") & (F.lower(_TEXT) != F.lit(header)))
+    return lines.select(F.split(_TEXT, re.escape(sep), -1).alias(_FIELDS))
+
+
+def _typed(field: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType):
+        return F.nullif(field, F.lit(""))
+    if isinstance(kind, T.DoubleType):
+        return plain_decimal(field)
+    return F.trim(field).try_cast(kind)
 
-    Spark's CSV reader is permissive: an unparsable or empty field becomes
-    NULL, short rows are padded and extra fields are ignored.
-    """
-    from oenolab.schema import LABELLED_TEXT_SCHEMA
 
-    return spark.read.csv(path, schema=schema or LABELLED_TEXT_SCHEMA, sep=sep, header=False, mode="PERMISSIVE")
+def read_delimited(spark, path: str, schema: T.StructType | str = LABELLED_TEXT_SCHEMA, sep: str = ";") -> DataFrame:
+    """Read delimited text files by position into a declared schema, as :func:`parse_lines` reads landed lines.
+
+    An unparsable or empty field becomes NULL, short lines are padded and extra fields are ignored, however
+    many there are. Quotes are text like any other.
+    """
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = _read_fields(spark, path, fields.names, sep)
+    return rows.select(*(_typed(F.get(_FIELDS, i), x.dataType).alias(x.name) for i, x in enumerate(fields)))
 
 
 def read_delimited_inferred(spark, path: str, names: list[str] | None = None, sep: str = ";") -> DataFrame:
-    """Read headerless delimited text with given column names and inferred types.
+    """Read delimited text files with given column names and types inferred from all values.
 
-    Type inference samples the data, so it needs an extra pass; declare a
-    schema with :func:`read_delimited` for production jobs.
+    Inference needs an extra pass; declare a schema with :func:`read_delimited` for production jobs.
     """
-    cols = list(names or (*FEATURES, LABEL))
-    df = spark.read.csv(path, sep=sep, header=False, inferSchema=True)
-    return df.toDF(*cols[: len(df.columns)])
+    names = list(names or (*FEATURES, LABEL))
+    rows = _read_fields(spark, path, names, sep)
+    return _with_inferred_types(rows.select(*(F.nullif(F.trim(F.get(_FIELDS, i)), F.lit("")).alias(x) for i, x in enumerate(names))), names)
 
 
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
@@ -173,13 +192,18 @@ def parse_lines_inferred_types(lines: DataFrame, names: tuple[str, ...] = (*FEAT
         "line_id",
         *[F.nullif(F.trim(F.get(fields, i)), F.lit("")).alias(name) for i, name in enumerate(names)],
     )
+    return _with_inferred_types(raw, names)
+
+
+def _with_inferred_types(raw: DataFrame, names) -> DataFrame:
+    """The text columns ``names`` of ``raw`` as bigint, double or text, whichever fits all present values."""
     checks = []
     for name in names:
         c = F.col(name)
         checks.append(F.coalesce(F.bool_and(F.when(c.isNotNull(), c.rlike(_INTEGER))), F.lit(False)).alias(f"{name}__int"))
         checks.append(F.coalesce(F.bool_and(F.when(c.isNotNull(), c.try_cast("double").isNotNull())), F.lit(False)).alias(f"{name}__num"))
     verdict = raw.agg(*checks).first()
-    typed = []
+    typed = [F.col(x) for x in raw.columns if x not in names]
     for name in names:
         if verdict[f"{name}__int"]:
             typed.append(F.col(name).try_cast("bigint").alias(name))
@@ -187,4 +211,4 @@ def parse_lines_inferred_types(lines: DataFrame, names: tuple[str, ...] = (*FEAT
             typed.append(F.col(name).try_cast("double").alias(name))
         else:
             typed.append(F.col(name))
-    return raw.select("line_id", *typed)
+    return raw.select(*typed)
