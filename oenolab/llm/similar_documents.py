@@ -36,6 +36,9 @@ ORDERS = 4
 RANGES = 512
 #: Members of a set that tell whether a pair has been met before. Further ones may repeat pairs, but lose none.
 EARLY_MEMBERS = 8
+#: Columns of 64 bits each. A bit tells whether an odd number of a set's members fall on it, so two sets differ in at least
+#: as many members as they do in bits.
+PARITIES = ("parity_0", "parity_1", "parity_2", "parity_3")
 
 
 @dataclass
@@ -69,17 +72,28 @@ def shingle_sets(texts: pa.Array) -> ShingleSets:
     return ShingleSets(members, ends, mixed(sums[ends] - sums[ends - size] + size.astype(np.uint64)).view(np.int64))
 
 
+def parities(found: ShingleSets) -> list[np.ndarray]:
+    """The ``PARITIES`` of each set."""
+    starts = np.concatenate([[0], found.ends[:-1]]).astype(np.int64) if len(found.ends) else found.ends
+    bit, column = np.uint64(1) << (found.members & np.uint64(63)), (found.members >> np.uint64(6)) % np.uint64(len(PARITIES))
+    columns = []
+    for i in range(len(PARITIES)):
+        upto = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.where(column == i, bit, np.uint64(0)))])
+        columns.append((upto[found.ends] ^ upto[starts]).view(np.int64))
+    return columns
+
+
 def _table(columns: list, schema: str) -> pa.RecordBatch:
     kinds = {"bigint": pa.int64(), "binary": pa.binary()}
     fields = [x.split() for x in schema.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(x, kinds[k]) for x, (_, k) in zip(columns, fields, strict=True)], [n for n, _ in fields])
 
 
-SURVEY = "doc_id bigint, shingle bigint, n bigint, set_key bigint"
+SURVEY = "doc_id bigint, shingle bigint, n bigint, set_key bigint, " + ", ".join(f"{x} bigint" for x in PARITIES)
 
 
 def _survey(batches):
-    """Size and key of each document's set, and the shingles that may be frequent, with their counts.
+    """Size, key and parities of each document's set, and the shingles that may be frequent, with their counts.
 
     A shingle with a share of all shingles has that share in some task, so no frequent one is missed.
     """
@@ -90,7 +104,8 @@ def _survey(batches):
             total += len(found.members)
             seen.append(found.members)
             none = pa.nulls(len(texts), pa.int64())
-            yield _table([batch.column("doc_id").slice(at, len(texts)), none, np.diff(found.ends, prepend=0), found.keys], SURVEY)
+            sizes = np.diff(found.ends, prepend=0)
+            yield _table([batch.column("doc_id").slice(at, len(texts)), none, sizes, found.keys, *parities(found)], SURVEY)
             if sum(map(len, seen)) > 4_000_000:
                 yield _repeated(seen)
                 seen = []
@@ -103,7 +118,7 @@ def _repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
     count = np.diff(starts, append=len(members))
     kept = count >= max(2, FREQUENT * len(members))
     none = pa.nulls(int(kept.sum()), pa.int64())
-    return _table([none, members[starts[kept]].view(np.int64), count[kept], none], SURVEY)
+    return _table([none, members[starts[kept]].view(np.int64), count[kept], none, *[none] * len(PARITIES)], SURVEY)
 
 
 PREFIXES = "token bigint, set_key bigint, size bigint, place bigint"
@@ -119,6 +134,12 @@ def _possible(n, i, m, j):
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (F.least(n - i, m - j) >= _needed(n, m))
 
 
+def _near_parities(n, m):
+    """Whether parities of sets of ``n`` and ``m`` members, the former's named ``a_``, differ in few enough bits for a link."""
+    bits = [F.bit_count(F.col(x).bitwiseXOR(F.col(f"a_{x}"))) for x in PARITIES]
+    return sum(bits[1:], bits[0]) <= n + m - 2 * _needed(n, m)
+
+
 def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The rarest fifth of each set, one row per member. ``frequent`` holds frequent shingles, rarer ones first."""
     order = np.argsort(frequent)
@@ -152,34 +173,45 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def _shared(prefixes: DataFrame) -> DataFrame:
-    """Prefix members that several sets have. ``near``: the set before it in one of a few orders, if they may link."""
+    """Prefix members that several sets have, with two sets for each to be compared with first, if they may link.
+
+    ``near`` is the set before it in one of a few orders. ``central`` is the set that has the member earliest: it has the
+    fewest rare members of its own, as the text has from which others were edited. Such texts often link only through it.
+    """
     turn = F.xxhash64("set_key", F.col("token") % ORDERS)
     token = Window.partitionBy("token")
     line = token.orderBy("turn", "set_key")
     before = [F.lag(x).over(line).alias(f"near_{x}") for x in ("set_key", "size", "place")]
     ends = [F.min("set_key").over(token).alias("low"), F.max("set_key").over(token).alias("high")]
-    rows = prefixes.repartition("token").withColumn("turn", turn).select("*", *before, *ends)
+    first = F.min(F.struct("place", "size", "set_key")).over(token).alias("first")
+    rows = prefixes.repartition("token").withColumn("turn", turn).select("*", *before, *ends, first)
     rows = rows.where("low <> high").where(~F.col("near_set_key").eqNullSafe(F.col("set_key")))  # copies of a set
     fits = _possible(F.col("size"), F.col("place"), F.col("near_size"), F.col("near_place"))
-    return rows.select("token", "set_key", "size", "place", F.when(fits, F.col("near_set_key")).alias("near"))
+    leads = _possible(F.col("size"), F.col("place"), F.col("first.size"), F.col("first.place"))
+    central = F.when(leads & (F.col("first.set_key") != F.col("set_key")), F.col("first.set_key")).alias("central")
+    return rows.select("token", "set_key", "size", "place", F.when(fits, F.col("near_set_key")).alias("near"), central)
+
 
+def _remaining_pairs(shared: DataFrame, groups: DataFrame, keys: DataFrame) -> DataFrame:
+    """Pairs of sets that may link and are not in one group yet, from members that sets of several groups have.
 
-def _remaining_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets that may link and are not in one group yet, from members that sets of several groups have."""
+    ``keys`` has the parities of each set.
+    """
     grouped = shared.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_key"))
     several = grouped.groupBy("token").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
     )
-    rows = stored(grouped.join(several.where("low <> high").select("token", "main"), "token").drop("near"), "mixed-groups")
+    rows = stored(grouped.join(several.where("low <> high").select("token", "main"), "token").drop("near", "central"), "mixed-groups")
     early = rows.groupBy("set_key").agg(F.slice(F.array_sort(F.collect_list("token")), 1, EARLY_MEMBERS).alias("early"))
-    rows = rows.join(early, "set_key")
+    rows = rows.join(early, "set_key").join(keys.select("set_key", *PARITIES), "set_key")
     # one side of each pair lies outside the token's largest group, so that group is never paired with itself
     a = rows.where("component <> main").select("token", *(F.col(x).alias(f"a_{x}") for x in rows.columns if x != "token"))
     pairs = a.join(rows, "token").where(
         (F.col("a_component") != F.col("component"))
         & ((F.col("component") == F.col("main")) | (F.col("a_set_key") < F.col("set_key")))
         & _possible(F.col("a_size"), F.col("a_place"), F.col("size"), F.col("place"))
+        & _near_parities(F.col("a_size"), F.col("size"))
         & (F.coalesce(F.array_min(F.array_intersect("a_early", "early")), F.col("token")) >= F.col("token"))
     )
     return _ordered(pairs, "a_set_key", "set_key")
@@ -256,22 +288,26 @@ def group_similar(docs: DataFrame) -> DataFrame:
     one text until the last step. Rows that share a ``doc_id`` are grouped by their own texts. Other
     columns are ignored.
 
-    Sets are first compared with a few neighbours in each shared run, which ties most groups together.
+    Sets are first compared with a few neighbours in each shared run, and with the set that has the fewest
+    rarer runs besides it. That ties most groups together.
     Pairs that are still apart are then compared one by one, so that no link is missed.
     """
     docs = docs.select("doc_id", "text")
     survey = stored(docs.mapInArrow(_survey, SURVEY), "shingle-survey")
-    sizes = survey.where("set_key IS NOT NULL").select("doc_id", "set_key", F.col("n").alias("n_shingles"))
+    sizes = survey.where("set_key IS NOT NULL").select("doc_id", "set_key", F.col("n").alias("n_shingles"), *PARITIES)
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     counts = survey.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
     frequent = counts.where(F.col("n") >= max(2.0, FREQUENT * total)).orderBy("n", "shingle").toArrow()  # at most 1 / FREQUENT
     frequent = frequent["shingle"].to_numpy().view(np.uint64)
 
-    keys = sizes.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    keys = sizes.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), *(F.min(x).alias(x) for x in PARITIES)  # copies of a set have the same
+    )
     shared = stored(_shared(_prefixes(docs, frequent)), "shared-shingles")
-    near = stored(_ordered(shared.where("near IS NOT NULL"), "near", "set_key"), "near-pairs")
+    near = shared.select("set_key", F.explode(F.array("near", "central")).alias("near")).where("near IS NOT NULL")
+    near = stored(_ordered(near, "near", "set_key"), "near-pairs")
     links = stored(_links(docs, keys, near), "links")
-    rest = _remaining_pairs(shared, connected_components(links)).join(near, ["a", "b"], "left_anti")
+    rest = _remaining_pairs(shared, connected_components(links), keys).join(near, ["a", "b"], "left_anti")
     links = links.unionByName(_links(docs, keys, stored(rest, "remaining-pairs")))
     groups = connected_components(links).withColumnRenamed("node", "set_key")
 

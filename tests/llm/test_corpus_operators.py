@@ -169,7 +169,35 @@ def test_pairs_of_common_and_rarer_passages_are_compared(spark):
     frequent = similar_documents.shingle_sets(pa.array([common])).members
     shared = similar_documents._shared(similar_documents._prefixes(docs, frequent))
     apart = spark.createDataFrame([], "node bigint, component bigint")
-    assert similar_documents._remaining_pairs(shared, apart).count() == 1
+    keys = docs.mapInArrow(similar_documents._survey, similar_documents.SURVEY).where("set_key IS NOT NULL")
+    assert similar_documents._remaining_pairs(shared, apart, keys).count() == 1
+
+
+def test_edits_of_one_text_meet_it_first(spark):
+    """The edited texts link with the first text alone, so nearly all pairs to compare must be pairs with it."""
+    texts = [" ".join(BASE)]
+    for i in range(40):
+        words = list(BASE)
+        for j in range(i % 9, 200, 50):
+            words[j] = f"edit{i}x{j}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    base = similar_documents.shingle_sets(pa.array(texts[:1]))
+    shared = similar_documents._shared(similar_documents._prefixes(docs, base.members))
+    met = {x.set_key for x in shared.where(f"central = {base.keys[0]}").select("set_key").distinct().collect()}
+    assert len(met) == 40
+    assert {x.component_id for x in group_similar(docs).collect()} == {0}
+
+
+def test_parities_differ_in_no_more_bits_than_sets_in_members():
+    texts = [None, "", prose(50, 3), *(prose(51, n) for n in (60, 70, 900)), prose(52, 60)]
+    found = similar_documents.shingle_sets(pa.array(texts, pa.string()))
+    bits = list(zip(*(x.view(np.uint64).tolist() for x in similar_documents.parities(found)), strict=True))
+    sets = [set(x.tolist()) for x in np.split(found.members, found.ends[:-1])]
+    for x, own in zip(bits, sets, strict=True):
+        for y, other in zip(bits, sets, strict=True):
+            assert sum((i ^ j).bit_count() for i, j in zip(x, y, strict=True)) <= len(own ^ other)
+    assert bits[0] == (0, 0, 0, 0) and bits[3] != bits[6]
 
 
 def test_passages(spark, docs):
