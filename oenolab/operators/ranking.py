@@ -40,7 +40,6 @@ def running_totals(
     descending: bool = False,
     n_buckets: int = DEFAULT_BUCKETS,
     next_value: bool = False,
-    bucket: F.Column | None = None,
 ) -> DataFrame:
     """Add ``cum_<v>``: the running total of each ``v`` along ``order`` within ``keys``.
 
@@ -52,10 +51,8 @@ def running_totals(
 
     Rows with a NULL group key form a group of their own.
 
-    ``bucket`` may give each row's bucket directly: an integer column that
-    never decreases along the traversal order, such as a slice of a uniform
-    hash range.  Otherwise groups are cut into ``n_buckets`` at approximate
-    quantiles of the first order column, which costs one more pass.
+    Groups are cut into ``n_buckets`` at approximate quantiles of the first
+    order column.
     """
     orders = [order] if isinstance(order, str) else list(order)
     first = orders[0]
@@ -67,14 +64,9 @@ def running_totals(
     else:
         keys_eff = keys
 
-    if bucket is not None:
-        bucketed = work.withColumn(_BUCKET, bucket)
-    else:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = work.groupBy(*keys_eff).agg(
-            F.percentile_approx(F.col(first), probs, 10 * n_buckets).alias(_BOUNDS)
-        )
-        bucketed = join_small(work, bounds, keys_eff).withColumn(_BUCKET, _bucket_expr(first, descending)).drop(_BOUNDS)
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = work.groupBy(*keys_eff).agg(F.percentile_approx(F.col(first), probs, 10 * n_buckets).alias(_BOUNDS))
+    bucketed = join_small(work, bounds, keys_eff).withColumn(_BUCKET, _bucket_expr(first, descending)).drop(_BOUNDS)
 
     direction = F.desc if descending else F.asc
     agg_cols = [F.sum(v).alias(f"_tot_{v}") for v in values]

@@ -2,25 +2,24 @@
 
 Draws are keyed by data (see :mod:`oenolab.functions.hashing`), never by
 partition layout, so a job gives the same rows however its input is split.
-Exact-size splits and class-balanced folds need ranks; those come from
-bucketed running counts, so no task ever receives a whole class.
+Exact-size splits and class-balanced folds need ranks only around their
+cuts: rows are counted by slices of a hash range, and only the slices that
+hold a cut are ranked, so no task ever receives a whole class.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oenolab.functions.hashing import row_hash, uniform_draw
 from oenolab.operators.joins import join_small
 from oenolab.operators.ranking import running_totals
 
-# Rows one window task ranks, at most about; and the fewest buckets used.
-ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS = 16
+# Slices of the hash range in which rows are counted before any is ranked.
+SLICES = 2**14
 
 SAMPLE_SALT = "sample"
 SPLIT_SALT = "split"
@@ -44,7 +43,7 @@ def random_folds(df: DataFrame, k: int = 2, seed: int = 7, key: str = "sample_id
     return df.withColumn(name, F.least(F.floor(draw * F.lit(k)), F.lit(k - 1)).cast("int"))
 
 
-_H1, _H2, _ONE = "_order_h1", "_order_h2", "_one"
+_H1, _H2, _SLICE, _ONE = "_order_h1", "_order_h2", "_order_slice", "_one"
 
 
 def _with_order_keys(df: DataFrame, seed: int) -> DataFrame:
@@ -60,23 +59,47 @@ def _with_order_keys(df: DataFrame, seed: int) -> DataFrame:
         "*",
         row_hash(seed, *cols).alias(_H1),
         row_hash(seed + 1_000_003, *cols).alias(_H2),
-        F.lit(1).alias(_ONE),
     )
 
 
-def _bucket_count(rows: int) -> int:
-    return max(MIN_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET))
+def _hash_slice(h: F.Column) -> F.Column:
+    """Equal slices of the 64-bit hash range, in hash order."""
+    scaled = (h.cast("double") + F.lit(2.0**63)) / F.lit(2.0**64) * F.lit(SLICES)
+    return F.least(F.floor(scaled), F.lit(SLICES - 1)).cast("int")
 
 
-def _hash_bucket(h: F.Column, n_buckets: int) -> F.Column:
-    """Equal slices of the 64-bit hash range, in hash order.
+def _deal_by_rank(
+    df: DataFrame, groups: Sequence[str], seed: int, part: Callable[[F.Column, F.Column], F.Column], name: str
+) -> DataFrame:
+    """Add ``name``: the part of each row by its rank in the seeded order of its group.
 
-    Hashes are uniform over that range, so the slices hold about equally
-    many rows and a window within one slice ranks about 1 / n_buckets of
-    the rows, whatever the table's size.
+    ``part`` takes a 0-based rank and the group's size, and never goes back
+    as ranks grow.  Rows are counted per slice of the hash range.  A slice
+    whose first and last rank belong to one part is dealt as a whole, and
+    its rows stay where they were read.  Only slices that hold a cut are
+    shuffled and ranked.
     """
-    scaled = (h.cast("double") + F.lit(2.0**63)) / F.lit(2.0**64) * F.lit(n_buckets)
-    return F.least(F.floor(scaled), F.lit(n_buckets - 1)).cast("int")
+    columns = df.columns
+    keyed = _with_order_keys(df, seed).withColumn(_SLICE, _hash_slice(F.col(_H1)))
+    by_group = Window.partitionBy(*groups)
+    counts = keyed.groupBy(*groups, _SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    slices = counts.select(
+        *groups,
+        _SLICE,
+        (F.sum("_n").over(by_group.orderBy(_SLICE)) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(by_group).alias("_size"),
+        "_n",
+    )
+    first = part(F.col("_before"), F.col("_size"))
+    last = part(F.col("_before") + F.col("_n") - 1, F.col("_size"))
+    slices = slices.select(*groups, _SLICE, "_before", "_size", F.when(first == last, first).alias(name))
+    placed = join_small(keyed, slices, [*groups, _SLICE])
+    in_slice = Window.partitionBy(*groups, _SLICE).orderBy(_H1, _H2)
+    rank = F.col("_before") + F.row_number().over(in_slice) - 1
+    cut = placed.where(F.col(name).isNull()).withColumn("_rank", rank)
+    return placed.where(F.col(name).isNotNull()).select(*columns, name).unionByName(
+        cut.select(*columns, part(F.col("_rank"), F.col("_size")).alias(name))
+    )
 
 
 def exact_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 30, name: str = "split") -> DataFrame:
@@ -85,16 +108,11 @@ def exact_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 30, name:
     The split ignores grades; which rows go to test is fixed by the seed
     and the rows' content.
     """
-    columns = df.columns
-    keyed = _with_order_keys(df, seed)
-    n = keyed.count()
-    n_test = math.ceil(n * test_fraction)
-    bucket = _hash_bucket(F.col(_H1), _bucket_count(n))
-    ranked = running_totals(keyed, [], [_H1, _H2], [_ONE], bucket=bucket)
-    return ranked.select(
-        *columns,
-        F.when(F.col(f"cum_{_ONE}") <= F.lit(n_test), F.lit("test")).otherwise(F.lit("train")).alias(name),
-    )
+
+    def part(rank: F.Column, size: F.Column) -> F.Column:
+        return F.when(rank < F.ceil(size * F.lit(float(test_fraction))), F.lit("test")).otherwise(F.lit("train"))
+
+    return _deal_by_rank(df, [], seed, part, name)
 
 
 def stratified_folds(df: DataFrame, k: int = 3, seed: int = 30, label: str = "quality", name: str = "fold") -> DataFrame:
@@ -103,14 +121,7 @@ def stratified_folds(df: DataFrame, k: int = 3, seed: int = 30, label: str = "qu
     Within a class of m rows, the row of 0-based rank r goes to fold
     ``floor(r k / m)``.
     """
-    columns = df.columns
-    keyed = _with_order_keys(df, seed)
-    sizes = keyed.groupBy(label).agg(F.count(F.lit(1)).alias("_m"))
-    largest = sizes.agg(F.max("_m")).first()[0] or 0
-    bucket = _hash_bucket(F.col(_H1), _bucket_count(largest))
-    ranked = running_totals(keyed, [label], [_H1, _H2], [_ONE], bucket=bucket)
-    fold = F.floor((F.col(f"cum_{_ONE}") - 1) * F.lit(k) / F.col("_m")).cast("int")
-    return join_small(ranked, sizes, [label]).select(*columns, fold.alias(name))
+    return _deal_by_rank(df, [label], seed, lambda rank, size: F.floor(rank * F.lit(k) / size).cast("int"), name)
 
 
 def class_balance(split_df: DataFrame, split: str = "split", label: str = "quality") -> DataFrame:

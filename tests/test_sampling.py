@@ -46,6 +46,15 @@ def test_exact_split_of_tiny_inputs(spark):
         assert sum(r["split"] == "test" for r in rows) == math.ceil(0.2 * len(values))
 
 
+def test_only_rows_around_a_cut_are_ranked(spark, monkeypatch):
+    """With few slices, cuts fall inside them; the parts must not depend on how many slices there are."""
+    rows = spark.createDataFrame([(i % 700, "Poor" if i % 3 else "Excellent") for i in range(1000)], "v int, quality string")
+    split, folds = _bag(sampling.exact_split(rows, 0.2, 30)), _bag(sampling.stratified_folds(rows, 3, 30))
+    monkeypatch.setattr(sampling, "SLICES", 2)
+    assert _bag(sampling.exact_split(rows, 0.2, 30)) == split
+    assert _bag(sampling.stratified_folds(rows, 3, 30)) == folds
+
+
 def test_stratified_folds_balance_each_grade(samples):
     repaired = cleaning.repair_invalid_labels(samples).where(F.col("quality").isNotNull() & (F.col("quality") != ""))
     folds = sampling.stratified_folds(repaired, 3, 30)
