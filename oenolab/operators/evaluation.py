@@ -25,6 +25,9 @@ from oenolab.session import checkpointed
 # Points kept on a reduced ROC curve, the customary default of binned evaluators.
 DEFAULT_CURVE_POINTS = 1000
 
+# Standard errors to either side of a mean that hold 95% of a normal distribution.
+NORMAL_95 = 1.96
+
 
 def holdout_with_runs(holdout: DataFrame, runs: DataFrame) -> DataFrame:
     """Attach each scored row to its run's label order; rows of unknown runs drop out.
@@ -205,6 +208,51 @@ def binned_area_under_roc(scored: DataFrame, keys: Sequence[str], max_points: in
     return grouped.groupBy(*keys).agg(_clip01(F.sum(F.when(both, _roc_term()))).alias("area_under_roc"))
 
 
+def area_under_roc_interval(scored: DataFrame, keys: Sequence[str], score: str = "score", positive: str = "is_positive") -> DataFrame:
+    """AUROC per group with its standard error and 95% interval, by DeLong's method.
+
+    A positive row's value is the share of negatives that it outranks, a negative row's the share of positives
+    that outrank it; ties count half. The spread of both kinds of values gives the error. Rows of one score share
+    their value, so the curve's points are enough. The area is NULL without positives or negatives, the error and
+    interval with fewer than two of either.
+    """
+    keys = list(keys)
+    points = checkpointed(curve_points(scored, keys, score, positive))
+    pos, neg, n_pos, n_neg = (F.col(x) for x in ("pos", "neg", "total_pos", "total_neg"))
+    of_pos = (n_neg - F.col("cum_neg") + neg / 2) / F.nullif(n_neg, F.lit(0))
+    of_neg = (F.col("cum_pos") - pos / 2) / F.nullif(n_pos, F.lit(0))
+    areas = points.groupBy(*keys).agg((F.sum(pos * of_pos) / F.nullif(F.first(n_pos), F.lit(0))).alias("_mean"))
+
+    def variance_of_mean(rows: Column, value: Column, n: Column) -> Column:
+        squares = F.sum(rows * F.pow(value - F.col("_mean"), 2))
+        return F.when(F.first(n) > 1, squares / F.nullif(F.first(n) - 1, F.lit(0)) / F.first(n))
+
+    found = join_small(points, areas, keys).groupBy(*keys).agg(
+        F.first(n_pos).alias("n_positive"),
+        F.first(n_neg).alias("n_negative"),
+        _clip01(F.first("_mean")).alias("area_under_roc"),
+        F.sqrt(variance_of_mean(pos, of_pos, n_pos) + variance_of_mean(neg, of_neg, n_neg)).alias("standard_error"),
+    )
+    area, reach = F.col("area_under_roc"), F.lit(NORMAL_95) * F.col("standard_error")
+    return found.select("*", _clip01(area - reach).alias("ci_low"), _clip01(area + reach).alias("ci_high"))
+
+
+def calibration(scored: DataFrame, keys: Sequence[str], score: str = "score", positive: str = "is_positive") -> DataFrame:
+    """Mean score against the observed share of positives per group and tenth of the score range.
+
+    Scores are rounded to millionths and handled as whole numbers, so 0.3 is in band 3 however it is stored. Band 9
+    also holds 1.
+    """
+    millionths = F.round(F.round(F.col(score), 6) * 1_000_000).cast("bigint")
+    band = F.least(F.floor(millionths / 100_000), F.lit(9)).cast("int")
+    n = F.count(F.lit(1))
+    return scored.groupBy(*keys, band.alias("band")).agg(
+        n.alias("n"),
+        (F.sum(millionths) / n / 1_000_000).alias("mean_score"),
+        (F.count_if(F.col(positive)) / n).alias("positive_share"),
+    )
+
+
 def confusion_matrix(rows: DataFrame, keys: Sequence[str], label_sets: DataFrame) -> DataFrame:
     """Counts per group, actual and predicted label, all label pairs included.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oenolab.operators.joins import join_small
@@ -20,6 +20,13 @@ from oenolab.session import checkpointed
 
 DEFAULT_BUCKETS = 128
 
+# A sketched quantile is off by at most 1 / SKETCH_ACCURACY of a group's rows; brackets reach twice as far.
+SKETCH_ACCURACY = 10_000
+BRACKET_REACH = 2 / SKETCH_ACCURACY
+
+# Up to this many distinct values in all brackets together, one window ranks each bracket.
+WINDOW_ROW_LIMIT = 1_000_000
+
 _BOUNDS = "_bucket_bounds"
 _BUCKET = "_bucket"
 _ONE = "_all_rows"
@@ -113,6 +120,7 @@ def exact_quantiles(
     values with a count column ``counts`` (then pass a checkpointed table,
     since the ranking reads it several times); otherwise the distinct
     values are counted and checkpointed here.  NULL values are ignored.
+    For values that hardly repeat, use :func:`selected_quantiles`.
     Output: ``keys``, ``n`` and one column per entry of ``probs``.
     """
     keys = list(keys)
@@ -164,3 +172,96 @@ def exact_quantiles(
     wide = per_q.groupBy(*keys_eff).agg(*[F.max(F.when(F.col("q") == name, interp)).alias(name) for name in probs])
     out = join_small(sizes, wide, keys_eff, "left")
     return out.drop(_ONE) if not keys else out
+
+
+def selected_quantiles(
+    long: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: dict[str, float],
+    reach: float = BRACKET_REACH,
+) -> DataFrame:
+    """The quantiles of :func:`exact_quantiles` for values that hardly repeat, such as durations.
+
+    Counting equal values first would then shuffle nearly every row.  Here a
+    first pass sketches each group and brackets every position between two of
+    its values, ``reach`` of the rows to either side.  A second pass counts
+    the values below each bracket and ranks only those inside, so no other
+    value is shuffled.  A bracket that misses its position is widened to the
+    whole group.
+
+    ``long`` is read twice.  NULL values are ignored; a group of nothing else
+    keeps its row, with ``n`` 0 and NULL quantiles.  Output: ``keys``, ``n`` and
+    one column per entry of ``probs``.
+    """
+    keys_eff = list(keys) or [_ONE]
+    work = long if keys else long.withColumn(_ONE, F.lit(0))
+    v = F.col(value)
+    edges = [min(max(p + side * reach, 0.0), 1.0) for p in probs.values() for side in (-1, 1)]
+    groups = checkpointed(
+        work.groupBy(*keys_eff).agg(
+            F.count(v).alias("n"),
+            F.min(v).alias("_least"),
+            F.max(v).alias("_most"),
+            F.percentile_approx(v, edges, SKETCH_ACCURACY).alias("_edges"),
+        )
+    )
+
+    def edge(i: int, end: str) -> Column:
+        return F.col(end) if edges[i] in (0.0, 1.0) else F.get("_edges", i)
+
+    def brackets(low, high) -> Column:
+        return F.array(*[
+            F.struct(
+                F.lit(name).alias("q"),
+                (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"),
+                low(2 * i).alias("low"),
+                high(2 * i + 1).alias("high"),
+            )
+            for i, (name, p) in enumerate(probs.items())
+        ]).alias("_brackets")
+
+    present, filled = work.where(v.isNotNull()).select(*keys_eff, value), groups.where("n > 0")
+    narrow = filled.select(*keys_eff, brackets(lambda i: edge(i, "_least"), lambda i: edge(i, "_most")))
+    found = checkpointed(_bracketed_values(present, keys_eff, value, narrow))
+    missed = F.col("_v_lo").isNull() | F.col("_v_hi").isNull()
+    if not found.where(missed).isEmpty():
+        again = found.where(missed).groupBy(*keys_eff).agg(F.collect_set("_q").alias("_missed"))
+        whole = join_small(filled, again, keys_eff).select(
+            *keys_eff, "_missed", brackets(lambda i: F.col("_least"), lambda i: F.col("_most"))
+        )
+        whole = whole.select(*keys_eff, F.filter("_brackets", lambda b: F.array_contains("_missed", b["q"])).alias("_brackets"))
+        found = found.where(~missed).unionByName(_bracketed_values(present, keys_eff, value, whole))
+
+    interp = F.col("_v_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_v_hi") - F.col("_v_lo"))
+    wide = found.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys_eff]).agg(
+        *[F.max(F.when(F.col("_q") == name, interp)).alias(name) for name in probs]
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys_eff]
+    out = groups.drop("_least", "_most", "_edges").join(wide, same, "left").drop(*[f"_k_{k}" for k in keys_eff])
+    return out.drop(_ONE) if not keys else out
+
+
+def _bracketed_values(present: DataFrame, keys: list[str], value: str, brackets: DataFrame) -> DataFrame:
+    """The values at the places around each bracket's position, NULL where the bracket does not hold them.
+
+    Values below a bracket are only counted, under NULL, which sorts first and so starts the running count.
+    """
+    v, by = F.col(value), [*keys, "_q", "_pos"]
+    reached = F.filter("_brackets", lambda b: v <= b["high"])
+    counts = checkpointed(
+        join_small(present, brackets, keys)
+        .select(*keys, value, F.explode(reached).alias("_b"))
+        .groupBy(*keys, F.col("_b.q").alias("_q"), F.col("_b.pos").alias("_pos"), F.when(v >= F.col("_b.low"), v).alias(value))
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+    )
+    if counts.count() <= WINDOW_ROW_LIMIT:
+        upto = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counts.withColumn("cum__cnt", F.sum("_cnt").over(upto))
+    else:
+        ranked = running_totals(counts, by, value, ["_cnt"])
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((F.col("cum__cnt") - F.col("_cnt") <= place) & (place < F.col("cum__cnt")), v))
+
+    return ranked.groupBy(*by).agg(value_at(F.floor("_pos")).alias("_v_lo"), value_at(F.ceil("_pos")).alias("_v_hi"))

@@ -100,6 +100,36 @@ SELECT h.run_id, h.sample_id, r.labels[CAST(h.prediction AS INTEGER) + 1] AS pre
 FROM scored_holdout h JOIN model_runs r USING (run_id)
 """
 
+# AUROC with its error, from the value of every positive and negative row.
+AUROC_CONFIDENCE_SQL = COUNTED_ROWS_CTE + """
+, valued AS (
+  SELECT run_id, pos, neg, total_pos AS p, total_neg AS q,
+         (total_neg - cum_neg + neg / 2) / nullif(total_neg, 0) AS x, (cum_pos - pos / 2) / nullif(total_pos, 0) AS y
+  FROM cum
+),
+each_row AS (
+  SELECT run_id, p, q, x, NULL AS y FROM valued, range(CAST(pos AS BIGINT))
+  UNION ALL SELECT run_id, p, q, NULL, y FROM valued, range(CAST(neg AS BIGINT))
+),
+a AS (
+  SELECT run_id, CAST(any_value(p) AS BIGINT) AS n_positive, CAST(any_value(q) AS BIGINT) AS n_negative,
+         avg(x) AS area, sqrt(var_samp(x) / any_value(p) + var_samp(y) / any_value(q)) AS se
+  FROM each_row GROUP BY run_id
+)
+SELECT run_id, n_positive, n_negative, area AS area_under_roc, se AS standard_error,
+       CASE WHEN se IS NOT NULL THEN greatest(0.0, area - 1.96 * se) END AS ci_low,
+       CASE WHEN se IS NOT NULL THEN least(1.0, area + 1.96 * se) END AS ci_high
+FROM a
+"""
+
+# Mean score and share of positives per run and tenth of the score range.
+CALIBRATION_SQL = COUNTED_ROWS_CTE + """
+, m AS (SELECT run_id, is_positive, CAST(round(score * 1000000) AS BIGINT) AS millionths FROM counted)
+SELECT run_id, CAST(least(millionths // 100000, 9) AS INTEGER) AS band, count(*) AS n,
+       avg(millionths) / 1000000 AS mean_score, count(*) FILTER (WHERE is_positive) / count(*) AS positive_share
+FROM m GROUP BY ALL
+"""
+
 # Best run per recipe by exact AUROC, lowest run_id among equals.
 BEST_RUN_PER_RECIPE_SQL = "WITH auroc AS (" + AREA_UNDER_ROC_SQL + """)
 SELECT recipe, arg_max(run_id, (area_under_roc, -run_id)) AS run_id,
@@ -126,6 +156,16 @@ def area_under_roc_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.area_under_roc(_counted(spark, tables_dir), KEYS)
 
 
+def auroc_confidence_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's AUROC with its standard error and 95% interval, to tell better runs from lucky ones."""
+    return ev.area_under_roc_interval(_counted(spark, tables_dir), KEYS)
+
+
+def calibration_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's mean score and share of positives per tenth of the score range, to tell whether scores can be read as chances."""
+    return ev.calibration(_counted(spark, tables_dir), KEYS)
+
+
 def area_under_pr_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trapezoid AUPR of each run's hold-out scores."""
     return ev.area_under_pr(_counted(spark, tables_dir), KEYS)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oenolab.functions.numbers import PLAIN_DECIMAL
+from oenolab.operators.ranking import selected_quantiles
 from oenolab.schema import FEATURES
+from oenolab.session import checkpointed
 from oenolab.sources import requests
 from oenolab.sources.tables import SCORE_REQUESTS, read_table
 
@@ -63,7 +65,17 @@ SELECT client_ref, count(*) AS n_requests, count(*) FILTER (WHERE delay_us > 360
 FROM d GROUP BY client_ref
 """
 
+# Per client, over distinct requests: the median and 95th percentile of the delay.
+REQUEST_DELAY_QUANTILES_SQL = """
+WITH r AS (SELECT * FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+d AS (SELECT client_ref, CAST(epoch_us(received_at) - epoch_us(sent_at) AS DOUBLE) AS delay_us FROM r)
+SELECT client_ref, count(*) AS n_requests, quantile_cont(delay_us, 0.5) / 1000000 AS median_delay_s,
+       quantile_cont(delay_us, 0.95) / 1000000 AS p95_delay_s
+FROM d GROUP BY client_ref
+"""
+
 LATE_AFTER_SECONDS = 3600.0
+DELAY_QUANTILES = {"median_delay_s": 0.5, "p95_delay_s": 0.95}
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +121,12 @@ def request_errors_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _delays(raw: DataFrame, key: str) -> DataFrame:
+    """``key`` and the delay in microseconds of every distinct request."""
+    delay_us = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("sent_at"))
+    return requests.one_row_per_request(raw).select(key, delay_us.alias("_delay_us"))
+
+
 def request_delays(raw: DataFrame, key: str = "client_ref", late_after_s: float = LATE_AFTER_SECONDS) -> DataFrame:
     """Per ``key``, over distinct requests: requests, late ones, mean and longest delay in seconds.
 
@@ -118,8 +136,7 @@ def request_delays(raw: DataFrame, key: str = "client_ref", late_after_s: float
     of the requests reaches the shuffle as one buffer per task.
     """
     # Whole microseconds are summed exactly; seconds come after the aggregate.
-    delay_us = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("sent_at"))
-    per_request = requests.one_row_per_request(raw).select(key, delay_us.alias("_delay_us"))
+    per_request = _delays(raw, key)
     micros = F.lit(1_000_000.0)
     return per_request.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_requests"),
@@ -132,3 +149,17 @@ def request_delays(raw: DataFrame, key: str = "client_ref", late_after_s: float
 def request_delay_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client: distinct requests, those received over an hour late, mean and longest delay."""
     return request_delays(_requests(spark, tables_dir), "client_ref")
+
+
+def request_delay_quantiles(raw: DataFrame, key: str = "client_ref") -> DataFrame:
+    """Per ``key``, over distinct requests: requests, and the exact median and 95th percentile of the delay in seconds.
+
+    Clocks that run ahead give negative delays, which count like others.
+    """
+    found = selected_quantiles(checkpointed(_delays(raw, key)), [key], "_delay_us", DELAY_QUANTILES)
+    return found.select(key, F.col("n").alias("n_requests"), *((F.col(x) / 1_000_000.0).alias(x) for x in DELAY_QUANTILES))
+
+
+def request_delay_quantiles_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: distinct requests, and the median and 95th percentile of their delay."""
+    return request_delay_quantiles(_requests(spark, tables_dir), "client_ref")

@@ -32,6 +32,9 @@ PAIRS = {
     "pr_curve_by_run": (holdout.pr_curve_by_run, holdout.PR_CURVE_SQL),
     "decode_holdout_predictions": (holdout.decode_holdout_predictions, holdout.DECODE_HOLDOUT_SQL),
     "best_run_per_recipe": (holdout.best_run_per_recipe, holdout.BEST_RUN_PER_RECIPE_SQL),
+    "auroc_confidence_by_run": (holdout.auroc_confidence_by_run, holdout.AUROC_CONFIDENCE_SQL),
+    "calibration_by_run": (holdout.calibration_by_run, holdout.CALIBRATION_SQL),
+    "request_delay_quantiles_by_client": (requests.request_delay_quantiles_by_client, requests.REQUEST_DELAY_QUANTILES_SQL),
     "describe_features": (profiling.describe_features, profiling.DESCRIBE_FEATURES_SQL),
     "describe_features_by_class": (profiling.describe_features_by_class, profiling.DESCRIBE_FEATURES_BY_CLASS_SQL),
     "feature_histograms": (profiling.feature_histograms, profiling.FEATURE_HISTOGRAMS_SQL),
