@@ -257,6 +257,52 @@ def test_lines_at_the_edit_limit(spark):
         assert len(own) > 90 and np.mean(own) >= 0.9
 
 
+def test_no_similar_line_is_missed(spark):
+    """Lines made up of few words, each with as many edits as allowed, against a comparison of all with all."""
+    draw, words = random.Random(4), [f"w{i}" * (1 + i % 3) for i in range(40)]
+    lines = []
+    for _ in range(60):
+        line = [draw.choice(words) for _ in range(draw.randint(9, 90))]
+        for _ in range(4):
+            changed = list(line)
+            for _ in range(min(len(line) // 10, 8)):
+                i = draw.randrange(len(changed))
+                changed[i : i + 1] = draw.choice([["new"], [], [changed[i], draw.choice(words)]])
+            lines.append(changed)
+    group = list(range(len(lines)))
+    for i, x in enumerate(lines):
+        for j, y in enumerate(lines[:i]):
+            longer = max(len(x), len(y))
+            if group[i] != group[j] and abs(len(x) - len(y)) <= 8 and edit_distance(x, y) <= min(longer // 10, 8):
+                group = [group[j] if g == group[i] else g for g in group]
+    rows = [(i, " ".join(x)) for i, x in enumerate(lines)]
+    found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {x.doc_id for x in found if not x.n_dropped} == {group.index(g) for g in group}
+
+
+def test_each_line_at_the_edit_limit_is_found(spark):
+    draw, rows = random.Random(8), []
+    for i in range(500):
+        words = prose(i, draw.randint(30, 90)).split(" ")
+        changed = list(words)
+        for j in draw.sample(range(len(words)), min(len(words) // 10, 8)):
+            changed[j] = f"new{j}"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {x.doc_id for x in found if x.n_dropped} == set(range(1, 1000, 2))
+
+
+def test_long_lines_with_edits_at_both_ends(spark):
+    words = prose(9, 2500).split(" ")
+    rows = [(1, " ".join(words)), (2, " ".join(["new", *words[:-3], "other"])), (3, " ".join(words[9:]))]
+    found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {x.doc_id: x.n_dropped for x in found} == {1: 0, 2: 1, 3: 0}
+    draw = random.Random(5)
+    for _ in range(300):
+        x, y = ("".join(draw.choices("abc", k=draw.randint(0, 12))) for _ in range(2))
+        assert [fuzzy_lines.within_edits(x, y, n) for n in range(9)] == [edit_distance(x, y) <= n for n in range(9)]
+
+
 def test_lines_of_extreme_lengths(spark):
     """One word very many times, and a line with double spaces and tabs."""
     line = " ".join(BASE[:30])
