@@ -20,6 +20,8 @@ END_ID = 2
 SENTENCE_CUT, WORD_CUT = 2, 16
 #: Distance of the extra cuts that long sentences get.
 LONG_SENTENCE = 64
+#: Text bytes that are encoded at once. The arrays of a slice take many times its size in every worker.
+SLICE_BYTES = 2_000_000
 #: Tokens that are planned at once.
 PLANNED_TOKENS = 1 << 20
 
@@ -135,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, spaced: bool, window: int =
             return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names)
 
         for batch in batches:
-            for at, part in slices(batch.column("text")):
+            for at, part in slices(batch.column("text"), SLICE_BYTES):
                 found = encoder.encode(part, sentences=True)
                 sizes = np.diff(found.ends, prepend=0) + 1
                 stops = np.setdiff1d(found.stops, found.ends)
