@@ -47,6 +47,10 @@ def test_forest_does_not_depend_on_how_rows_are_stored(spark, tables):
     assert models[0].stages[-1].toDebugString.split("\n")[1:] == models[1].stages[-1].toDebugString.split("\n")[1:]
 
 
+def test_training_partitions_stay_few(spark):
+    assert forest.spread_for_training(spark.range(3_400_000)).rdd.getNumPartitions() == forest.MIN_TRAINING_PARTITIONS
+
+
 def test_training_report(trained, spark, tables):
     report = trained.report.collect()[0]
     eligible = training.landed_records(spark, tables).count()
