@@ -40,6 +40,31 @@ def test_cell_metrics_equal_separate_fits(spark, tables):
     train.unpersist()
 
 
+def test_cells_of_one_tree_count_share_a_fit(spark, tables, monkeypatch):
+    data = training.stratified_search_data(spark, tables).select(*FEATURES, LABEL)
+    train = forest.spread_for_training(sampling.stratified_folds(data, 2)).persist()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    grid, fits, build = [(0, 4, 2), (1, 4, 7)], [], forest.forest_pipeline
+    alone = [training.mean_fold_metrics(train, [cell], evaluator, "alphabetAsc", 2, 5) for cell in grid]
+    monkeypatch.setattr(forest, "forest_pipeline", lambda *args, **named: fits.append(args) or build(*args, **named))
+    assert training.mean_fold_metrics(train, grid, evaluator, "alphabetAsc", 2, 5) == pytest.approx([x[0] for x in alone])
+    assert fits == [(4, 7), (4, 7)]
+    train.unpersist()
+
+
+def test_cut_forest_equals_a_fit_of_that_depth(spark, tables):
+    data = training.stratified_search_data(spark, tables).select(*FEATURES, LABEL)
+    train = forest.spread_for_training(data).persist()
+    cut = forest.cut_to_depths(forest.forest_pipeline(4, 8)[0].fit(train), [0, 4, 8])
+    for depth, model in cut.items():
+        alone = forest.forest_pipeline(4, depth)[0].fit(train)
+        assert model.stages[-1].getMaxDepth() == depth
+        assert [x.toDebugString.split("\n", 1)[1] for x in model.stages[-1].trees] == [x.toDebugString.split("\n", 1)[1] for x in alone.stages[-1].trees]
+        scores = [[x.probability for x in forest.score(y, train).select("probability").collect()] for y in (model, alone)]
+        assert scores[0] == scores[1]
+    train.unpersist()
+
+
 def test_all_jobs_report_in_one_session(spark, tables, small_grids):
     cells = {job: getattr(training, job)(spark, tables).collect() for job in training.TUNING_JOBS}
     rows = training.tuning_test_reports(spark, tables).collect()
