@@ -65,6 +65,20 @@ def test_cut_forest_equals_a_fit_of_that_depth(spark, tables):
     train.unpersist()
 
 
+def test_search_fits_use_fewer_partitions_than_the_refit(spark, tables, small_grids, monkeypatch):
+    seen, build = [], forest.forest_pipeline
+
+    def watched(*args, **named):
+        pipeline, model = build(*args, **named)
+        fit = pipeline.fit
+        pipeline.fit = lambda rows: seen.append(rows.rdd.getNumPartitions()) or fit(rows)
+        return pipeline, model
+
+    monkeypatch.setattr(forest, "forest_pipeline", watched)
+    training.tune_forest_stratified_job(spark, tables)
+    assert seen == [training.MIN_SEARCH_PARTITIONS] * 6 + [forest.MIN_TRAINING_PARTITIONS]
+
+
 def test_all_jobs_report_in_one_session(spark, tables, small_grids):
     cells = {job: getattr(training, job)(spark, tables).collect() for job in training.TUNING_JOBS}
     rows = training.tuning_test_reports(spark, tables).collect()
