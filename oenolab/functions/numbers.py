@@ -18,6 +18,14 @@ def plain_decimal(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, PLAIN_DECIMAL, 1), F.lit("")).try_cast("double")
 
 
+def checked_decimal(text: Column) -> Column:
+    """The number in ``text`` that is known to be a plain decimal.
+
+    A cast reads nearly all of them at once. The pattern is left for rare line ends that it allows and a cast does not.
+    """
+    return F.coalesce(text.try_cast("double"), plain_decimal(text))
+
+
 def is_plain_decimal(text: Column) -> Column:
     """True when ``text`` is a plain decimal; False for NULL."""
     return F.coalesce(text.rlike(PLAIN_DECIMAL), F.lit(False))

@@ -10,12 +10,13 @@ names the first problem of each malformed line.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oenolab.functions.numbers import is_plain_decimal, plain_decimal
+from oenolab.functions.numbers import checked_decimal, is_plain_decimal, plain_decimal
 from oenolab.schema import EXCELLENT, FEATURES, HEADER_LINE, LABEL, LABELLED_TEXT_SCHEMA, POOR
 
 _FIELDS = "_fields"
@@ -40,9 +41,9 @@ def _fields(text: Column) -> Column:
     return F.split(text, ";", -1)
 
 
-def parsed_columns(fields: Column) -> list[Column]:
-    """The eleven features and the grade taken from split fields by position."""
-    cols = [plain_decimal(F.get(fields, i)).alias(name) for i, name in enumerate(FEATURES)]
+def parsed_columns(fields: Column, number: Callable[[Column], Column] = plain_decimal) -> list[Column]:
+    """The eleven features, read by ``number``, and the grade taken from split fields by position."""
+    cols = [number(F.get(fields, i)).alias(name) for i, name in enumerate(FEATURES)]
     grade = F.get(fields, len(FEATURES))
     cols.append(F.nullif(grade, F.lit("")).alias(LABEL))
     return cols
@@ -74,7 +75,9 @@ def parse_complete_records(lines: DataFrame, line_col: str = "line", keep: tuple
     """The typed records of lines graded Excellent or Poor with all eleven features present."""
     text = strip_carriage_return(F.col(line_col))
     staged = lines.select(*keep, text.alias(_TEXT)).where(is_complete_record(F.col(_TEXT)))
-    return staged.select(*keep, *parsed_columns(_fields(F.col(_TEXT))))
+    # a column of its own, so that each line is split once for all its numbers
+    staged = staged.select(*keep, _fields(F.col(_TEXT)).alias(_FIELDS))
+    return staged.select(*keep, *parsed_columns(F.col(_FIELDS), checked_decimal))
 
 
 def malformed_reason(text: Column) -> Column:

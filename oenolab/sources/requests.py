@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oenolab.functions.numbers import is_plain_decimal, plain_decimal
+from oenolab.functions.numbers import checked_decimal, is_plain_decimal
 from oenolab.schema import FEATURES
 
 _N = len(FEATURES)
 
 
 _DOC = "_doc"
-_TEXT = "_feature_text"
+_TOKENS = "_tokens"
 
 
 #: Follows the payload in a JSON list. Text after a complete payload ends the list early, lengthens it or breaks it.
@@ -30,14 +30,17 @@ def _parsed(payload: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), payload, F.lit(_LAST)), "array<struct<feature:variant>>", {"allowSingleQuotes": "false"})
 
 
-def _error_from_doc(payload: Column, doc: Column) -> tuple[Column, Column]:
-    """``(feature_text, error)`` from a payload and what :func:`_parsed` made of it."""
+def _feature_text(doc: Column) -> Column:
+    """The string under the key 'feature' in what :func:`_parsed` made of a payload."""
+    return F.try_variant_get(F.get(doc, 0)["feature"], "$", "string")
+
+
+def _error(payload: Column, doc: Column, tokens: Column) -> Column:
+    """What is wrong with a payload, given what :func:`_parsed` made of it and the tokens of its feature text."""
     value = F.get(doc, 0)["feature"]
-    text = F.try_variant_get(value, "$", "string")
-    tokens = F.split(text, ";", -1)
     first = F.slice(tokens, 1, _N)
     bad_pos = F.array_position(F.transform(first, lambda t: ~is_plain_decimal(t)), F.lit(True))
-    error = (
+    return (
         F.when(payload.isNull(), F.lit("payload is missing"))
         .when(doc.isNull() | (F.size(doc) != 2) | F.get(doc, 0).isNull(), F.lit("payload is not a JSON object"))
         .when(value.isNull(), F.lit("key 'feature' is missing"))
@@ -45,7 +48,6 @@ def _error_from_doc(payload: Column, doc: Column) -> tuple[Column, Column]:
         .when(F.size(tokens) < F.lit(_N), F.concat(F.lit(f"expected {_N} values, got "), F.size(tokens).cast("string")))
         .when(bad_pos > 0, F.concat(F.lit("value "), bad_pos.cast("string"), F.lit(" is not a plain number")))
     )
-    return text, error
 
 
 def request_error(payload: Column) -> tuple[Column, Column]:
@@ -57,27 +59,28 @@ def request_error(payload: Column) -> tuple[Column, Column]:
     both parts of many rows, prefer :func:`with_request_parts`, which
     parses each payload once.
     """
-    return _error_from_doc(payload, _parsed(payload))
+    doc = _parsed(payload)
+    text = _feature_text(doc)
+    return text, _error(payload, doc, F.split(text, ";", -1))
 
 
 def with_request_parts(requests: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
-    """``keep`` columns plus ``_feature_text`` and ``error``, each payload parsed once.
+    """``keep`` columns plus ``_tokens`` of the feature text and ``error``, each payload parsed and split once.
 
-    The parse and the checks are separate projections, so the optimizer
-    keeps the parsed document as one column instead of repeating the JSON
-    parse inside every check that refers to it.
+    The parse, the split and the checks are separate projections, so the
+    optimizer keeps the parsed document and its tokens as columns instead of
+    repeating the work inside every check that refers to them.
     """
     parsed = requests.select(*keep, F.col(payload_col).alias("_payload"), _parsed(F.col(payload_col)).alias(_DOC))
-    text, error = _error_from_doc(F.col("_payload"), F.col(_DOC))
-    return parsed.select(*keep, text.alias(_TEXT), error.alias("error"))
+    parsed = parsed.select("*", F.split(_feature_text(F.col(_DOC)), ";", -1).alias(_TOKENS))
+    return parsed.select(*keep, _TOKENS, _error(F.col("_payload"), F.col(_DOC), F.col(_TOKENS)).alias("error"))
 
 
 def parse_request_payloads(requests: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Eleven named doubles and ``error`` per request row (no de-duplication)."""
     parts = with_request_parts(requests, payload_col, keep)
-    tokens = F.split(F.col(_TEXT), ";", -1)
     ok = F.col("error").isNull()
-    feats = [F.when(ok, plain_decimal(F.get(tokens, i))).alias(name) for i, name in enumerate(FEATURES)]
+    feats = [F.when(ok, checked_decimal(F.get(_TOKENS, i))).alias(name) for i, name in enumerate(FEATURES)]
     return parts.select(*keep, *feats, "error")
 
 

@@ -36,6 +36,15 @@ def test_request_payloads(spark, payload, valid):
     assert (row.error is None) == valid == (row.fixedacidity == 7.4) and (valid or row.error)
 
 
+def test_each_feature_text_is_split_once(spark):
+    odd = GOOD.replace(";34;", "; +3.4e1 ;")
+    rows = spark.createDataFrame([(1, f'{{"feature": "{odd}"}}')], "request_id bigint, payload string")
+    found = parse_request_payloads(rows)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    row = found.first()
+    assert row.totalsulfurdioxide == 34 and row.alcohol == 9.4
+
+
 def test_binned_area_stays_close_with_heavy_scores(spark):
     draw, rows = random.Random(2), []
     for i in range(3000):  # light scores around two heavy neighbours, one of each class
